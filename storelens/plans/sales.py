@@ -20,7 +20,7 @@ large share of all lines is combined map-side before it is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions import is_live
@@ -32,26 +32,36 @@ def live_orders(store: Store) -> DataFrame:
     return store.orders.where(is_live("status"))
 
 
-def live_order_weights(store: Store, *by: str) -> DataFrame:
-    """One row per (order_id, *by) of live orders with ``weight`` = row count."""
-    return live_orders(store).groupBy("order_id", *by).agg(F.count(F.lit(1)).alias("weight"))
+def live_order_weights(store: Store, **by: Column) -> DataFrame:
+    """One row per (order_id, *by) of live orders with ``weight`` = row count.
+
+    ``by`` names order-level expressions to keep, e.g. ``month=month_key()``.
+    """
+    keys = [c.alias(name) for name, c in by.items()]
+    return live_orders(store).groupBy("order_id", *keys).agg(F.count(F.lit(1)).alias("weight"))
 
 
-def sold_by_product(store: Store, *by: str) -> DataFrame:
+def sold_by_product(
+    store: Store, product_ids: DataFrame | None = None, **by: Column
+) -> DataFrame:
     """Per (product_id, *by): weighted totals of the lines of live orders.
 
     Columns: product_id, *by, revenue (sum of line_total), units (sum of
     quantity), discount_sum and discount_rows (sum and count of non-null
     discount_percent), lines (joined line rows).  Products are not joined yet.
+    ``product_ids`` (a frame with a product_id column) restricts the lines
+    before anything is shuffled.
     """
-    weights = live_order_weights(store, *by)
+    weights = live_order_weights(store, **by)
     lines = store.order_items.select(
         "order_id", "product_id", "quantity", "line_total", "discount_percent"
     )
+    if product_ids is not None:
+        lines = lines.join(product_ids.select("product_id").distinct(), "product_id", "left_semi")
     w = F.col("weight")
     return (
         lines.join(weights, "order_id")
-        .groupBy("product_id", *by)
+        .groupBy("product_id", *by.keys())
         .agg(
             F.sum(F.col("line_total") * w).alias("revenue"),
             F.sum(F.col("quantity") * w).alias("units"),
@@ -62,14 +72,18 @@ def sold_by_product(store: Store, *by: str) -> DataFrame:
     )
 
 
-def sold_products(store: Store, *by: str) -> DataFrame:
+def sold_products(store: Store, products: DataFrame | None = None, **by: Column) -> DataFrame:
     """:func:`sold_by_product` joined to every matching products row.
 
     Adds product_name, category, cost_price and ``cost`` = units * cost_price.
     A repeated products row repeats the per-product totals, exactly as it
-    would repeat each sold line.
+    would repeat each sold line.  ``products`` may be a filtered catalogue;
+    lines of other products are then dropped before the shuffle.
     """
-    products = store.products.select("product_id", "product_name", "category", "cost_price")
-    return sold_by_product(store, *by).join(products, "product_id").withColumn(
+    subset = products
+    products = (store.products if products is None else products).select(
+        "product_id", "product_name", "category", "cost_price"
+    )
+    return sold_by_product(store, subset, **by).join(products, "product_id").withColumn(
         "cost", F.col("units") * F.col("cost_price")
     )
