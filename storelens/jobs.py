@@ -13,10 +13,14 @@ Jobs that also write tables (publishing, ingestion, suites) write below
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.plans import customers, explore, products, quality, revenue, views
-from storelens.sources.tables import load_store
+from storelens.operators import constraints
+from storelens.plans import customers, explore, ingest, products, quality, revenue, suites, views
+from storelens.sources.tables import load_store, read_csv_drops
+from storelens.streaming import daily_revenue, drops_stream
 
 # The day the store's data is audited as of, and the RFM reference date.
 AUDIT_DAY = "2024-04-01"
@@ -35,6 +39,12 @@ def output_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/storelens"
 
 
+def output_dir(spark: SparkSession, root: str, job: str) -> str:
+    """Output folder of one job over one store folder (stable across runs)."""
+    source = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    return f"{output_root(spark)}/{job}/{source}"
+
+
 def _store(spark: SparkSession, root: str):
     return load_store(spark, root)
 
@@ -330,3 +340,103 @@ def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_buyers_by_month(spark: SparkSession, root: str) -> DataFrame:
     return revenue.approx_distinct_buyers_by_month(_store(spark, root))
+
+
+# ---- ingestion of CSV deliveries ------------------------------------------
+
+
+def load_csv_drops(spark: SparkSession, root: str) -> DataFrame:
+    out = output_dir(spark, root, "load_csv_drops")
+    return ingest.load_csv_drops(read_csv_drops(spark, root), out)
+
+
+def assign_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
+    keyed = ingest.assign_surrogate_keys(_store(spark, root), read_csv_drops(spark, root))
+    out = output_dir(spark, root, "assign_surrogate_keys")
+    for entity, rows in keyed.rows.items():
+        rows.write.mode("overwrite").parquet(f"{out}/{entity}")
+    return keyed.assignments
+
+
+def upsert_customers_from_drops(spark: SparkSession, root: str) -> DataFrame:
+    merged = ingest.upsert_customers(_store(spark, root), read_csv_drops(spark, root))
+    path = ingest.publish_version(merged, output_dir(spark, root, "customers"))
+    return spark.read.parquet(path)
+
+
+def upsert_products_from_drops(spark: SparkSession, root: str) -> DataFrame:
+    merged = ingest.upsert_products(_store(spark, root), read_csv_drops(spark, root))
+    path = ingest.publish_version(merged, output_dir(spark, root, "products"))
+    return spark.read.parquet(path)
+
+
+def append_orders_from_drops(spark: SparkSession, root: str) -> DataFrame:
+    appended = ingest.append_orders(_store(spark, root), read_csv_drops(spark, root))
+    ingest.write_appended(appended, output_dir(spark, root, "append_orders_from_drops"))
+    return appended.orders
+
+
+def incremental_monthly_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Store the monthly order volume of the stored orders, then refresh it after appending."""
+    store = _store(spark, root)
+    results = output_dir(spark, root, "monthly_order_volume")
+    explore.monthly_order_volume(store).write.mode("overwrite").partitionBy("month").parquet(results)
+    appended = ingest.append_orders(store, read_csv_drops(spark, root))
+    return ingest.incremental_monthly_refresh(spark, appended, results)
+
+
+def stream_csv_drops(spark: SparkSession, root: str) -> DataFrame:
+    out = output_dir(spark, root, "stream_csv_drops")
+    source = f"{root.rstrip('/')}/csv_drops*.parquet"
+    return drops_stream.stream_csv_drops(spark, source, out, f"{out}/_checkpoint")
+
+
+def stream_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    out = output_dir(spark, root, "stream_daily_revenue")
+    source = f"{root.rstrip('/')}/shop_orders*.parquet"
+    return daily_revenue.stream_daily_revenue(spark, source, out, f"{out}/_checkpoint")
+
+
+# ---- table maintenance ----------------------------------------------------
+
+
+def enforce_column_constraints(spark: SparkSession, root: str) -> DataFrame:
+    return constraints.enforce_column_constraints(_store(spark, root)).rejected
+
+
+def enforce_unique_keys(spark: SparkSession, root: str) -> DataFrame:
+    return constraints.enforce_unique_keys(_store(spark, root)).summary()
+
+
+def enforce_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    return constraints.enforce_foreign_keys(_store(spark, root)).rejected
+
+
+def cascade_delete_customers(spark: SparkSession, root: str) -> DataFrame:
+    deleted = constraints.cascade_delete_customers(_store(spark, root))
+    out = output_dir(spark, root, "cascade_delete_customers")
+    for entity in ("customers", "orders", "order_items"):
+        deleted.store.table(entity).write.mode("overwrite").parquet(f"{out}/{entity}")
+    return deleted.report
+
+
+def restricted_delete_products(spark: SparkSession, root: str) -> DataFrame:
+    deleted = constraints.restricted_delete_products(_store(spark, root))
+    out = output_dir(spark, root, "restricted_delete_products")
+    deleted.store.products.write.mode("overwrite").parquet(f"{out}/products")
+    return deleted.report
+
+
+def publish_clean_store(spark: SparkSession, root: str) -> DataFrame:
+    out = output_dir(spark, root, "clean_store")
+    return suites.publish_clean_store(_store(spark, root), out, database="clean_store")
+
+
+def quality_audit_run(spark: SparkSession, root: str) -> DataFrame:
+    out = output_dir(spark, root, "quality_audit")
+    return suites.quality_audit_run(_store(spark, root), out, today=AUDIT_DAY)
+
+
+def report_suite_run(spark: SparkSession, root: str) -> DataFrame:
+    out = output_dir(spark, root, "reports")
+    return suites.report_suite_run(_store(spark, root), out)
