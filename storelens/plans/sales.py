@@ -63,7 +63,7 @@ def sold_by_product(
         lines.join(weights, "order_id")
         .groupBy("product_id", *by.keys())
         .agg(
-            F.sum(F.col("line_total") * w).alias("revenue"),
+            F.sum(weighted("line_total", w)).alias("revenue"),
             F.sum(F.col("quantity") * w).alias("units"),
             F.sum(F.col("discount_percent") * w).alias("discount_sum"),
             F.sum(F.when(F.col("discount_percent").isNotNull(), w)).alias("discount_rows"),
@@ -72,6 +72,16 @@ def sold_by_product(
     )
 
 
+def weighted(value: str, weight: Column) -> Column:
+    """``value * weight`` for a decimal value, multiplying only when weight is not 1.
+
+    Almost every weight is 1; skipping the multiplication keeps the common
+    row on Spark's fast (long-backed) decimal path.
+    """
+    v = F.col(value)
+    return F.when(weight == 1, v).otherwise(v * weight)
+
+
 def sold_products(store: Store, products: DataFrame | None = None, **by: Column) -> DataFrame:
     """:func:`sold_by_product` joined to every matching products row.
 

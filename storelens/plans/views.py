@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions import div_round, is_live
 from storelens.functions import sqltext as sq
+from storelens.plans.sales import weighted
 from storelens.sources.tables import Store
 
 SUMMARY_COLUMNS = (
@@ -104,7 +105,7 @@ def category_revenue_from_summary(store: Store) -> DataFrame:
         store.order_items.select("order_id", "product_id", "line_total")
         .join(weights, "order_id")
         .groupBy("product_id")
-        .agg(F.sum(F.col("line_total") * F.col("weight")).alias("rev"))
+        .agg(F.sum(weighted("line_total", F.col("weight"))).alias("rev"))
     )
     return (
         per_product.join(store.products.select("product_id", "category"), "product_id")
