@@ -7,6 +7,7 @@ from storelens.functions.expressions import (
     month_key,
     pct,
     round_half_up,
+    row_ratio,
 )
 
-__all__ = ["days_between", "div_round", "is_live", "month_key", "pct", "round_half_up"]
+__all__ = ["days_between", "div_round", "is_live", "month_key", "pct", "round_half_up", "row_ratio"]

@@ -65,6 +65,22 @@ def div_round(num, den, places: int, out_type: str | None = None, scale: int = 2
     return result.cast(out_type) if out_type else result
 
 
+def row_ratio(num, den, places: int, out_type: str, num_type: str = "decimal(22,2)") -> Column:
+    """Per-row ``num / den`` rounded half away from zero, exactly, on the fast path.
+
+    For a decimal divisor of precision p2, Spark's decimal division keeps
+    (dividend scale + p2 + 1) fraction digits, rounding half up.  A quotient
+    of two such decimals that is not itself a rounding tie lies further from
+    the nearest tie than that last digit can move it, so rounding Spark's
+    quotient once more gives the exact result.  ``num`` is narrowed to
+    ``num_type`` so the division keeps its full scale (no precision loss).
+    Null when ``den`` is zero or null.  Use :func:`div_round` for sums,
+    whose wide types would lose scale.
+    """
+    q = F.try_divide(col(num).cast(num_type), col(den))
+    return F.round(q, places).cast(out_type)
+
+
 def pct(part, whole, places: int = 1, out_type: str = "decimal(5,1)") -> Column:
     """``part * 100 / whole`` rounded half away from zero (null if whole is 0)."""
     return div_round(col(part) * F.lit(100), whole, places, out_type)

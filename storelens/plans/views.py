@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.functions import div_round, is_live
+from storelens.functions import is_live, row_ratio
 from storelens.functions import sqltext as sq
 from storelens.plans.sales import weighted
 from storelens.sources.tables import Store
@@ -58,7 +58,7 @@ def order_summary(store: Store, view_name: str | None = "order_summary") -> Data
         .join(c, "customer_id")
         .join(p, "product_id")
         .withColumn("line_profit", F.round(profit, 2).cast("decimal(22,2)"))
-        .withColumn("margin_pct", div_round(profit * F.lit(100), "line_total", 1, "decimal(12,1)"))
+        .withColumn("margin_pct", row_ratio(profit * F.lit(100), "line_total", 1, "decimal(12,1)"))
         .select(*SUMMARY_COLUMNS)
     )
     if view_name:
