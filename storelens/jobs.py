@@ -381,8 +381,8 @@ def incremental_monthly_refresh(spark: SparkSession, root: str) -> DataFrame:
     store = _store(spark, root)
     results = output_dir(spark, root, "monthly_order_volume")
     explore.monthly_order_volume(store).write.mode("overwrite").partitionBy("month").parquet(results)
-    appended = ingest.append_orders(store, read_csv_drops(spark, root))
-    return ingest.incremental_monthly_refresh(spark, appended, results)
+    orders, _ = ingest.append_order_headers(store, read_csv_drops(spark, root))
+    return ingest.incremental_monthly_refresh(spark, orders, results)
 
 
 def stream_csv_drops(spark: SparkSession, root: str) -> DataFrame:

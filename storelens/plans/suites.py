@@ -125,8 +125,8 @@ def publish_clean_store(store: Store, out: str, database: str | None = None) ->
     """Enforce column rules, then unique keys, then foreign keys, and publish the result.
 
     Writes the four clean tables to ``out/<table>`` (orders partitioned by
-    ``order_month`` and sorted by date and status inside each month, so date
-    lookups read one month), and every rejected row with its table and
+    ``order_month`` and sorted by date and status inside each file, so a date
+    lookup reads one month's files and skips row groups by date), and every rejected row with its table and
     reasons to ``out/rejected``.  Earlier runs are replaced, so a second run
     over the same input publishes the same tables.  With ``database`` the
     namespace is created if absent and the tables registered in it.
@@ -152,9 +152,12 @@ def publish_clean_store(store: Store, out: str, database: str | None = None) ->
         "rejected": lambda: rejected,
     }
     _write_all(writes, out)
+    # Range-partition on (month, date, status, order id): files stay
+    # clustered by month and day, and a month holding a large share of all
+    # orders is split over several tasks instead of one.
     (
         clean.orders.withColumn("order_month", month_key("order_date"))
-        .repartition("order_month")
+        .repartitionByRange("order_month", "order_date", "status", "order_id")
         .sortWithinPartitions("order_date", "status")
         .write.mode("overwrite")
         .partitionBy("order_month")
