@@ -125,9 +125,9 @@ def publish_clean_store(store: Store, out: str, database: str | None = None) ->
     """Enforce column rules, then unique keys, then foreign keys, and publish the result.
 
     Writes the four clean tables to ``out/<table>`` (orders partitioned by
-    ``order_month`` and sorted by date and status inside each file, so a date
-    lookup reads one month's files and skips row groups by date), and every rejected row with its table and
-    reasons to ``out/rejected``.  Earlier runs are replaced, so a second run
+    ``order_month`` and sorted by date and status inside each file, so a
+    date lookup reads one month's files and skips row groups by date), and
+    every rejected row with its table and reasons to ``out/rejected``.  Earlier runs are replaced, so a second run
     over the same input publishes the same tables.  With ``database`` the
     namespace is created if absent and the tables registered in it.
     Returns table_name, input_rows, published_rows, rejected_rows.
@@ -206,3 +206,18 @@ def published_tables(spark: SparkSession, database: str) -> DataFrame:
     for p in parts[1:]:
         result = result.unionByName(p)
     return result
+
+
+def published_orders_on_date(spark: SparkSession, out: str, day: str) -> DataFrame:
+    """Orders of one day read from a published store, pruned to that day's month.
+
+    The month predicate on the partition column lets Spark list and read only
+    that month's folder; the date predicate is pushed into the Parquet scan,
+    where row-group statistics of the date-sorted files skip the rest.
+    """
+    month = day[:7]
+    return (
+        spark.read.parquet(f"{out}/orders")
+        .where((F.col("order_month") == month) & (F.col("order_date") == F.lit(day).cast("date")))
+        .drop("order_month")
+    )

@@ -43,6 +43,10 @@ def test_publish_is_rerunnable_and_accounts_for_every_row(spark, store_odd, tmp_
     assert clean.where(F.col("customer_id") < 0).count() == 0
     tables = {r.table_name for r in suites.published_tables(spark, "clean_test").collect()}
     assert {"customers", "products", "orders", "order_items", "rejected"} <= tables
+    day = suites.published_orders_on_date(spark, out, "2023-06-15")
+    plan = day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(order_month" in plan and "2023-06" in plan
+    assert day.count() == clean.where(F.col("order_date") == "2023-06-15").count() > 0
 
 
 def test_constraint_split_is_complete(store_odd):
