@@ -440,3 +440,14 @@ def quality_audit_run(spark: SparkSession, root: str) -> DataFrame:
 def report_suite_run(spark: SparkSession, root: str) -> DataFrame:
     out = output_dir(spark, root, "reports")
     return suites.report_suite_run(_store(spark, root), out)
+
+
+# ---- further reports --------------------------------------------------------
+
+
+def purchase_interval_by_buyer_type(spark: SparkSession, root: str) -> DataFrame:
+    return customers.purchase_interval_by_buyer_type(_store(spark, root))
+
+
+def basket_size_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return explore.basket_size_by_month(_store(spark, root))

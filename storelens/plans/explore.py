@@ -361,3 +361,41 @@ GROUP BY p.product_id, p.product_name, p.category
 ORDER BY units_sold DESC, p.product_id, p.product_name, p.category
 LIMIT 5
 """
+
+
+def basket_size_by_month(store: Store) -> DataFrame:
+    """Lines and units per live order, per 'yyyy-MM' month (orders without lines count as 0).
+
+    Lines are counted per order first and left-joined to live order rows, so
+    each live order row contributes its own line and unit counts.  Columns:
+    month, live_orders, lines_per_order and units_per_order (2 places).
+    """
+    per_order = store.order_items.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units")
+    )
+    joined = live_orders(store).select("order_id", month_key("order_date").alias("month")).join(
+        per_order, "order_id", "left"
+    )
+    return (
+        joined.groupBy("month")
+        .agg(
+            F.count(F.lit(1)).alias("live_orders"),
+            div_round(F.sum(F.coalesce("lines", F.lit(0))), F.count(F.lit(1)), 2, "decimal(10,2)").alias(
+                "lines_per_order"
+            ),
+            div_round(F.sum(F.coalesce("units", F.lit(0))), F.count(F.lit(1)), 2, "decimal(10,2)").alias(
+                "units_per_order"
+            ),
+        )
+        .orderBy(F.asc_nulls_first("month"))
+    )
+
+
+BASKET_SIZE_BY_MONTH_SQL = f"""
+WITH l AS (SELECT order_id, count(*) AS lines, sum(quantity) AS units FROM order_items GROUP BY order_id)
+SELECT {sq.month('o.order_date')} AS month, count(*) AS live_orders,
+       {sq.div_round('sum(coalesce(l.lines, 0))', 'count(*)', 2, 'DECIMAL(10,2)')} AS lines_per_order,
+       {sq.div_round('sum(coalesce(l.units, 0))', 'count(*)', 2, 'DECIMAL(10,2)')} AS units_per_order
+FROM shop_orders o LEFT JOIN l ON o.order_id = l.order_id
+WHERE o.{sq.LIVE} GROUP BY 1
+"""
