@@ -195,7 +195,7 @@ def publish_clean_store(store: Store, out: str, database: str | None = None) ->
 
 def published_tables(spark: SparkSession, database: str) -> DataFrame:
     """The tables of a published namespace with their row counts."""
-    names = [t.name for t in spark.catalog.listTables(database)]
+    names = [t.name for t in spark.catalog.listTables(database) if not t.isTemporary]
     parts = [
         spark.table(f"{database}.{n}").agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(n).alias("table_name"), "row_count"
