@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from storelens.sources import schemas
 
@@ -46,8 +47,13 @@ def _conform(df: DataFrame, entity: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, root: str, entity: str) -> DataFrame:
-    """Read one raw table (Parquet) from a store folder."""
-    return _conform(spark.read.parquet(f"{root.rstrip('/')}/{TABLE_FILES[entity]}.parquet"), entity)
+    """Read one raw table (Parquet) from a store folder with its declared schema.
+
+    The schema is given, not inferred, so no file footers are read to plan
+    the query; Parquet column types must match the declared ones.
+    """
+    path = f"{root.rstrip('/')}/{TABLE_FILES[entity]}.parquet"
+    return spark.read.schema(schemas.SCHEMAS[entity]).parquet(path)
 
 
 def load_store(spark: SparkSession, root: str) -> Store:
@@ -71,8 +77,17 @@ def store_from_frames(
     )
 
 
+# Delivered CSV text lines: file name, 1-based line number, raw line, arrival time.
+CSV_DROPS = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("arrived_at", T.TimestampNTZType()),
+    ]
+)
+
+
 def read_csv_drops(spark: SparkSession, root: str) -> DataFrame:
     """Read the table of delivered CSV lines (one row per raw text line)."""
-    return spark.read.parquet(f"{root.rstrip('/')}/csv_drops.parquet").select(
-        "file_name", "line_no", "line", "arrived_at"
-    )
+    return spark.read.schema(CSV_DROPS).parquet(f"{root.rstrip('/')}/csv_drops.parquet")

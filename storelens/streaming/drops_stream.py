@@ -25,19 +25,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from storelens.sources import csv_drops as cd
+from storelens.sources.tables import CSV_DROPS
 
-CSV_DROPS_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("line_no", T.IntegerType()),
-        T.StructField("line", T.StringType()),
-        T.StructField("arrived_at", T.TimestampNTZType()),
-    ]
-)
+CSV_DROPS_SCHEMA = CSV_DROPS
 
 _LOG = "_deliveries"
 
