@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storelens.sources import schemas
@@ -46,6 +47,23 @@ def _conform(df: DataFrame, entity: str) -> DataFrame:
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def apply_defaults(df: DataFrame, entity: str) -> DataFrame:
+    """Add declared columns that ``df`` lacks, with their defaults (else null).
+
+    A column that is present keeps its values, nulls included: only an
+    omitted column is defaulted (orders.total_amount 0.00,
+    order_items.quantity 1, order_items.discount_percent 0).
+    """
+    defaults = schemas.DEFAULTS.get(entity, {})
+    columns = []
+    for f in schemas.SCHEMAS[entity].fields:
+        if f.name in df.columns:
+            columns.append(F.col(f.name).cast(f.dataType).alias(f.name))
+        else:
+            columns.append(F.lit(defaults.get(f.name)).cast(f.dataType).alias(f.name))
+    return df.select(*columns)
+
+
 def read_table(spark: SparkSession, root: str, entity: str) -> DataFrame:
     """Read one raw table (Parquet) from a store folder with its declared schema.
 
