@@ -23,6 +23,8 @@ only state is the delivery log (one row per delivery).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -80,11 +82,15 @@ def _ingest_batch(batch: DataFrame, batch_id: int, out: str) -> None:
             )
         )
     parsed = cd.parse_drops(lines).persist()
-    for entity in cd.ENTITIES:
-        cd.typed_rows(parsed, entity, keep_source=True).write.mode("overwrite").parquet(
-            f"{out}/{entity}/batch_id={batch_id}"
+    outputs = {e: cd.typed_rows(parsed, e, keep_source=True) for e in cd.ENTITIES}
+    outputs["quarantine"] = cd.quarantine(parsed)
+    with ThreadPoolExecutor(len(outputs)) as pool:
+        list(
+            pool.map(
+                lambda kv: kv[1].write.mode("overwrite").parquet(f"{out}/{kv[0]}/batch_id={batch_id}"),
+                outputs.items(),
+            )
         )
-    cd.quarantine(parsed).write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
     counts = parsed.groupBy("file_name", "arrived_at").agg(
         F.count_if(F.col("outcome") == "accepted").alias("accepted_lines"),
         F.count_if(F.col("outcome") == "rejected").alias("rejected_lines"),
