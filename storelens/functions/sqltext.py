@@ -1,4 +1,4 @@
-"""Snippets for the reference SQL that the tests run in DuckDB.
+"""Snippets for the result SQL that the tests run in DuckDB.
 
 Each report module keeps a plain SQL statement of what the report returns,
 over tables named customers, products, shop_orders and order_items.  DuckDB

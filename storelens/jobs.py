@@ -22,7 +22,7 @@ from storelens.plans import customers, explore, ingest, products, quality, reven
 from storelens.sources.tables import load_store, read_csv_drops
 from storelens.streaming import daily_revenue, drops_stream
 
-# The day the store's data is audited as of, and the RFM reference date.
+# The day the store's data is audited as of, and the RFM as-of date.
 AUDIT_DAY = "2024-04-01"
 RFM_AS_OF = "2024-01-01"
 

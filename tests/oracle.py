@@ -1,4 +1,4 @@
-"""Compare a Spark DataFrame with a reference SQL statement run in DuckDB."""
+"""Compare a Spark DataFrame with a SQL statement of the same result run in DuckDB."""
 
 from __future__ import annotations
 

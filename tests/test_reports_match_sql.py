@@ -1,4 +1,4 @@
-"""Every report with a reference SQL statement returns the same rows as that SQL.
+"""Every report with a result SQL statement returns the same rows as that SQL.
 
 The SQL runs in DuckDB over the same Parquet tables; rows are compared as
 multisets with exact decimals.  Both the regular sample store and the odd
@@ -39,7 +39,7 @@ def _store(spark, sf):
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("mod_name,fn", list(_cases()))
-def test_report_matches_reference_sql(spark, sf, mod_name, fn):
+def test_report_matches_result_sql(spark, sf, mod_name, fn):
     mod = importlib.import_module(f"storelens.plans.{mod_name}")
     store, con = _store(spark, sf)
     assert_same_rows(getattr(mod, fn)(store), con, getattr(mod, fn.upper() + "_SQL"))
