@@ -1,0 +1 @@
+"""Operators Spark does not offer directly: distributed NTILE and table constraints."""

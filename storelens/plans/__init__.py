@@ -1,0 +1 @@
+"""Reports and jobs over a :class:`~storelens.sources.tables.Store`."""

@@ -1,0 +1 @@
+"""Table schemas, readers for the store tables, and CSV parsing."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: delivery ingestion and daily live revenue."""
