@@ -62,15 +62,14 @@ def with_global_position(
     position: str = "_position",
     total: str = "_total",
     num_partitions: int | None = None,
-    input_is_fixed: bool = False,
 ) -> DataFrame:
     """Add the 1-based position of each row in ``order`` and the row count.
 
     ``order`` must be a total order (end it with unique key columns) for the
     positions to be deterministic; ties are otherwise numbered arbitrarily.
-    ``input_is_fixed`` says ``df`` is already checkpointed (its partitions
-    and their row order cannot change on recomputation), so the sampled range
-    boundaries are reproducible and the numbered rows need no checkpoint.
+    The numbered rows are always checkpointed: range boundaries come from a
+    sample whose seed changes with every execution, so even a fixed input
+    could be split differently if it were numbered twice.
     """
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -80,8 +79,7 @@ def with_global_position(
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row_id", F.monotonically_increasing_id())
     )
-    if not input_is_fixed:
-        numbered = cut_lineage(numbered)
+    numbered = cut_lineage(numbered)
     per_part = numbered.groupBy("_part").agg(
         F.count(F.lit(1)).alias("_rows"), F.min("_row_id").alias("_first_id")
     )
@@ -122,12 +120,9 @@ def with_ntile(
     order: list[Column],
     out: str,
     num_partitions: int | None = None,
-    input_is_fixed: bool = False,
 ) -> DataFrame:
     """Add NTILE(``buckets``) over ``order`` as column ``out``, computed distributedly."""
-    ranked = with_global_position(
-        df, order, "_ntile_pos", "_ntile_total", num_partitions, input_is_fixed
-    )
+    ranked = with_global_position(df, order, "_ntile_pos", "_ntile_total", num_partitions)
     return ranked.withColumn(out, ntile_of("_ntile_pos", "_ntile_total", buckets)).drop(
         "_ntile_pos", "_ntile_total"
     )
