@@ -34,6 +34,7 @@ SHINGLE = 5
 BINS = 1 << 16
 SIGNATURE = 16  # 64-bit words
 TILE = 1024
+BROADCAST_DOCUMENTS = 1_000_000
 MULTIPLIERS = mix(np.arange(1, SHINGLE + 1, dtype=np.uint64) * BASE) | np.uint64(1)
 
 
@@ -170,7 +171,9 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, levels) -> Da
     """The pairs (a, b) of nodes whose whole shingle sets are similar."""
     pairs = cut_lineage(pairs)
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    wanted = nodes.join(wanted, "node", "left_semi").select("doc_id", "text_key")
+    wanted = cut_lineage(nodes.join(wanted, "node", "left_semi").select("doc_id", "text_key"))
+    if wanted.count() <= BROADCAST_DOCUMENTS:  # two numbers each; spares shuffling all texts
+        wanted = F.broadcast(wanted)
     texts = docs.join(wanted.toDF("_id", "_key"), F.expr("doc_id <=> _id and text_key = _key"), "left_semi")
     sets = texts.select("text").mapInArrow(_full_sets(levels), "node bigint, shingles array<bigint>")
     return cut_lineage(
