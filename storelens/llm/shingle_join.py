@@ -16,7 +16,7 @@ similarity of at least 0.8; links join documents into groups.  No link is lost:
    many bits for the overlap to suffice.  The rest is decided by intersecting
    the sorted shingle arrays.
 
-Shingles and sets are identified by 58 and 64 bits of hashes.
+Shingles and sets are identified by 57 and 64 bits of hashes.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from storelens.operators.ranking import cut_lineage
 
 SHINGLE = 5
 BINS = 1 << 16
-SIGNATURE = 16  # 64-bit words
+SIGNATURE = 8  # 64-bit words
 TILE = 1024
 BROADCAST_DOCUMENTS = 1_000_000
 MULTIPLIERS = mix(np.arange(1, SHINGLE + 1, dtype=np.uint64) * BASE) | np.uint64(1)
@@ -67,7 +67,7 @@ def _count_bins(batches):
 
 
 def crowding(docs: DataFrame) -> np.ndarray:
-    """How crowded each hash bin of shingles is, over the whole corpus: 0 (usual) to 31."""
+    """How crowded each hash bin of shingles is, over the whole corpus: 0 (usual) to 63, in steps of about 4 %."""
     rows = (
         docs.select("text")
         .mapInArrow(_count_bins, "bin bigint, n bigint")
@@ -77,13 +77,13 @@ def crowding(docs: DataFrame) -> np.ndarray:
     )
     counts = np.zeros(BINS)
     counts[rows["bin"].to_numpy(np.int64)] = rows["n"]
-    return np.clip(np.log2(np.maximum(counts / max(counts.mean(), 1.0), 1.0)) * 2, 0, 31).astype(np.uint64)
+    return np.clip(np.log2(np.maximum(counts / max(counts.mean(), 1.0), 1.0)) * 16, 0, 63).astype(np.uint64)
 
 
 def _sets(data: np.ndarray, offsets: np.ndarray, levels: np.ndarray) -> list[np.ndarray]:
     """Sorted distinct shingles of each row, in the order of the whole corpus."""
     return [
-        np.unique((row >> np.uint64(6)) | (levels[(row >> np.uint64(48)).astype(np.int64)] << np.uint64(58)))
+        np.unique((row >> np.uint64(7)) | (levels[(row >> np.uint64(48)).astype(np.int64)] << np.uint64(57)))
         for row in _shingles(data, offsets)
     ]
 
@@ -211,10 +211,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     # Shingles that lead to more than one node, with every node they lead to.
     leads = sets.where("node is not null").select(F.explode("first").alias("shingle"), "node")
-    shared = cut_lineage(
-        leads.groupBy("shingle").agg(F.min("node").alias("centre"), F.max("node").alias("other")).where("centre < other")
-    )
-    leads = cut_lineage(leads.join(shared.select("shingle", "centre"), "shingle").distinct())
+    shared = cut_lineage(leads.groupBy("shingle").count().where("count > 1").select("shingle"))
+    leads = cut_lineage(leads.join(shared, "shingle").distinct())
+    centres = leads.groupBy("shingle").agg(F.min("node").alias("centre"), F.max("node").alias("other"))
+    leads = leads.join(cut_lineage(centres.where("centre < other").select("shingle", "centre")), "shingle")
 
     # One node of each shingle against all others.
     pairs = leads.where("node <> centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
@@ -243,13 +243,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .withColumn("tile", F.pmod("node", "tiles").cast("int"))
     )
     others = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    left = tiles.withColumn("right_tile", others).withColumnRenamed("tile", "left_tile").alias("x")
-    right = tiles.withColumn("left_tile", others).withColumnRenamed("tile", "right_tile")
-    right = right.withColumn("band", F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1))).alias("y")
+    small = tiles.withColumn("right_tile", others).withColumnRenamed("tile", "left_tile")
+    small = small.withColumn("band", F.explode(F.array(F.col("band"), F.col("band") + 1))).alias("x")
+    large = tiles.withColumn("left_tile", others).withColumnRenamed("tile", "right_tile").alias("y")
     in_tile = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("shingle", "band", "left_tile", "right_tile")]
     pairs = (
-        left.join(right, in_tile)
-        .where("x.node < y.node and x.root <> y.root")
+        small.join(large, in_tile)
+        .where("(x.n < y.n or x.n = y.n and x.node < y.node) and x.root <> y.root")
         .where(_may_be_similar("x", "y"))
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
         .distinct()
