@@ -125,32 +125,52 @@ def _describe(levels):
     return run
 
 
-def _full_sets(levels):
+def _wide_signature(shingles: np.ndarray) -> bytes:
+    """Set size, then a signature like the above with at least two bits for every shingle."""
+    bits = max(64, 1 << (2 * len(shingles) - 1).bit_length())
+    flips = np.bincount((mix(shingles) & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return len(shingles).to_bytes(8, "little") + np.packbits(flips & 1, bitorder="little").tobytes()
+
+
+def _wide_signatures_allow(left: bytes, right: bytes) -> bool:
+    size = int.from_bytes(left[:8], "little") + int.from_bytes(right[:8], "little")
+    a, b = np.frombuffer(left, np.uint64, offset=8), np.frombuffer(right, np.uint64, offset=8)
+    while len(a) != len(b):  # halves of the longer one flip each other's bits
+        a, b = (a, b) if len(a) > len(b) else (b, a)
+        a = a[: len(a) // 2] ^ a[len(a) // 2 :]
+    return size >= 9 * int(np.bitwise_count(a ^ b).sum())
+
+
+def _sets_are_similar(left: bytes, right: bytes) -> bool:
+    """Intersect two sorted arrays: 100 x intersection >= 80 x union."""
+    a, b = np.frombuffer(left, np.int64), np.frombuffer(right, np.int64)
+    merged = np.sort(np.concatenate([a, b]), kind="stable")
+    common = int((merged[1:] == merged[:-1]).sum())
+    return 100 * common >= 80 * (len(a) + len(b) - common)
+
+
+def _by_node(levels, describe):
     def run(batches):
         for batch in batches:
-            sets, keys = [], []
+            keys, values = [], []
             for _, _, data, offsets in text_blocks(batch.column("text")):
                 for shingles in _sets(data, offsets, levels.value):
-                    sets.append(shingles.view(np.int64))
                     keys.append(_set_key(shingles) if len(shingles) else None)
+                    values.append(describe(shingles))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], names=["node", "shingles"]
+                [pa.array(keys, pa.int64()), pa.array(values, pa.binary())], names=["node", "value"]
             )
 
     return run
 
 
-def _similar(batches):
-    """Keep the pairs whose sorted arrays overlap enough: 100 x intersection >= 80 x union."""
-    for batch in batches:
-        left, right = batch.column("left_set"), batch.column("right_set")
-        keep = np.zeros(batch.num_rows, bool)
-        for i in range(batch.num_rows):
-            a, b = left[i].values.to_numpy(), right[i].values.to_numpy()
-            merged = np.sort(np.concatenate([a, b]), kind="stable")
-            common = int((merged[1:] == merged[:-1]).sum())
-            keep[i] = 100 * common >= 80 * (len(a) + len(b) - common)
-        yield batch.select(["a", "b"]).filter(pa.array(keep))
+def _pairs_that(test):
+    def run(batches):
+        for batch in batches:
+            sides = zip(batch.column("left").to_pylist(), batch.column("right").to_pylist())
+            yield batch.select(["a", "b"]).filter(pa.array([test(x, y) for x, y in sides], pa.bool_()))
+
+    return run
 
 
 def _may_be_similar(left: str, right: str) -> Column:
@@ -168,21 +188,27 @@ def _may_be_similar(left: str, right: str) -> Column:
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, levels) -> DataFrame:
-    """The pairs (a, b) of nodes whose whole shingle sets are similar."""
-    pairs = cut_lineage(pairs)
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    wanted = cut_lineage(nodes.join(wanted, "node", "left_semi").select("doc_id", "text_key"))
-    if wanted.count() <= BROADCAST_DOCUMENTS:  # two numbers each; spares shuffling all texts
-        wanted = F.broadcast(wanted)
-    texts = docs.join(wanted.toDF("_id", "_key"), F.expr("doc_id <=> _id and text_key = _key"), "left_semi")
-    sets = texts.select("text").mapInArrow(_full_sets(levels), "node bigint, shingles array<bigint>")
-    return cut_lineage(
-        pairs.join(sets.toDF("b", "right_set"), "b")
-        .join(sets.toDF("a", "left_set"), "a")
-        .select("a", "b", "left_set", "right_set")
-        .mapInArrow(_similar, "a bigint, b bigint")
-        .distinct()
-    )
+    """The pairs (a, b) of nodes whose whole shingle sets are similar.
+
+    Signatures as wide as the sets go first: they are a thirtieth of the arrays'
+    size and leave few pairs that are not similar.
+    """
+    for describe, test in ((_wide_signature, _wide_signatures_allow), (np.ndarray.tobytes, _sets_are_similar)):
+        pairs = cut_lineage(pairs)
+        wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+        wanted = cut_lineage(nodes.join(wanted, "node", "left_semi").select("doc_id", "text_key"))
+        if wanted.count() <= BROADCAST_DOCUMENTS:  # two numbers each; spares shuffling all texts
+            wanted = F.broadcast(wanted)
+        texts = docs.join(wanted.toDF("_id", "_key"), F.expr("doc_id <=> _id and text_key = _key"), "left_semi")
+        sides = texts.select("text").mapInArrow(_by_node(levels, describe), "node bigint, value binary")
+        pairs = (
+            pairs.join(sides.toDF("b", "right"), "b")
+            .join(sides.toDF("a", "left"), "a")
+            .select("a", "b", "left", "right")
+            .mapInArrow(_pairs_that(test), "a bigint, b bigint")
+            .distinct()
+        )
+    return cut_lineage(pairs)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
