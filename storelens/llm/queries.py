@@ -10,7 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import decontaminate, host_reputation, mixing, repeated_passages, shingle_join, toxicity
+from storelens.llm import (
+    decontaminate,
+    edited_texts,
+    host_reputation,
+    language_id,
+    mixing,
+    repeated_passages,
+    shingle_join,
+    toxicity,
+)
 from storelens.operators.ranking import cut_lineage
 
 #: Hosts and paths that are always allowed or blocked, whatever their reputation.
@@ -86,3 +95,17 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, root: str) -> DataFrame:
     """What cutting all repeated 200-byte strings removes from every document."""
     return repeated_passages.removal_report(table(spark, root, "documents"))
+
+
+def language_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of every document; a quarter of them is held out from learning."""
+    docs = table(spark, root, "documents").select(
+        "doc_id", "text", "lang", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False)).alias("held_out")
+    )
+    model = language_id.fit_languages(docs.where(~F.col("held_out")))
+    return language_id.predict_language(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def edited_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of every document before and after a large edit, with their likeness."""
+    return edited_texts.fingerprint_edits(table(spark, root, "documents"))

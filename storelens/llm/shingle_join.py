@@ -9,7 +9,8 @@ similarity of at least 0.8; links join documents into groups.  No link is lost:
    those are compared between documents.
 2. Documents with equal sets count as one from here on.
 3. Of all documents that share such a shingle, one is compared with every
-   other.  That links large groups of copies without comparing all their pairs.
+   other, ``TURNS`` times with another choice.  That links large groups of copies
+   without comparing all their pairs.
 4. Where a shingle still joins documents of different groups, they are dealt
    into tiles by size band and number, and compared pair by pair within tiles.
 5. A pair is dropped at once if the bitmap signatures of its sets differ in too
@@ -34,6 +35,7 @@ SHINGLE = 5
 BINS = 1 << 16
 SIGNATURE = 8  # 64-bit words
 TILE = 1024
+TURNS = 2
 BROADCAST_DOCUMENTS = 1_000_000
 MULTIPLIERS = mix(np.arange(1, SHINGLE + 1, dtype=np.uint64) * BASE) | np.uint64(1)
 
@@ -239,31 +241,34 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     leads = sets.where("node is not null").select(F.explode("first").alias("shingle"), "node")
     shared = cut_lineage(leads.groupBy("shingle").count().where("count > 1").select("shingle"))
     leads = cut_lineage(leads.join(shared, "shingle").distinct())
-    centres = leads.groupBy("shingle").agg(F.min("node").alias("centre"), F.max("node").alias("other"))
-    leads = leads.join(cut_lineage(centres.where("centre < other").select("shingle", "centre")), "shingle")
 
-    # One node of each shingle against all others.
-    pairs = leads.where("node <> centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
-    pairs = (
-        pairs.join(nodes.alias("y"), F.expr("b = y.node"))
-        .join(nodes.alias("x"), F.expr("a = x.node"))
-        .where(_may_be_similar("x", "y"))
-        .select("a", "b")
-    )
-    links = _verified(pairs, docs, nodes, levels)
-    groups = connected_components(links)
+    # One node of each shingle against all others, several times over; a shingle within one group is done.
+    placed, links = leads.withColumn("root", F.col("node")), None
+    for turn in range(TURNS + 1):
+        centre = F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("x"), "node", "root")).alias("centre")
+        mixed = placed.groupBy("shingle").agg(
+            centre, F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("n_nodes")
+        )
+        mixed = cut_lineage(mixed.where("low < high").select("shingle", "centre.node", "centre.root", "n_nodes"))
+        leads = cut_lineage(placed.join(mixed.toDF("shingle", "centre", "centre_root", "n_nodes"), "shingle"))
+        if turn == TURNS:
+            break
+        pairs = leads.where("root <> centre_root").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
+        pairs = (
+            pairs.join(nodes.alias("y"), F.expr("b = y.node"))
+            .join(nodes.alias("x"), F.expr("a = x.node"))
+            .where(_may_be_similar("x", "y"))
+            .select("a", "b")
+        )
+        found = _verified(pairs, docs, nodes, levels)
+        links = found if links is None else links.union(found)
+        placed = leads.select("shingle", "node").join(connected_components(links), "node", "left")
+        placed = placed.withColumn("root", F.coalesce("root", "node"))
 
     # Pairs that are still in different groups, tile by tile.
-    placed = leads.where("node <> centre").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed = (
-        placed.groupBy("shingle")
-        .agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("n_nodes"))
-        .where("low < high")
-        .select("shingle", F.ceil(F.col("n_nodes") / TILE).cast("int").alias("tiles"))
-    )
     band = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(1.25))).cast("int")
     tiles = cut_lineage(
-        placed.join(cut_lineage(mixed), "shingle")
+        leads.select("shingle", "node", "root", F.ceil(F.col("n_nodes") / TILE).cast("int").alias("tiles"))
         .join(nodes, "node")
         .withColumn("band", band)
         .withColumn("tile", F.pmod("node", "tiles").cast("int"))
