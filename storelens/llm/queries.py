@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from storelens.llm import (
     decontaminate,
+    document_scores,
     edited_texts,
     host_reputation,
     language_id,
@@ -109,3 +110,10 @@ def language_predictions(spark: SparkSession, root: str) -> DataFrame:
 def edited_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of every document before and after a large edit, with their likeness."""
     return edited_texts.fingerprint_edits(table(spark, root, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document; a seventh of them is held out from learning."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    docs = table(spark, root, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    return document_scores.score_documents(docs)
