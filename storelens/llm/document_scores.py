@@ -1,9 +1,9 @@
 """Score whole documents with a language model learned from the corpus.
 
 Word counts come from all training documents and are kept as a distributed table.
-The ``FREQUENT`` most frequent words, a fixed number, are broadcast; the rest of a
-document's words, a few per cent, meet their counts in a join.  The recurrent
-network that predicts frequent words and word classes is trained on
+The most frequent words, ``FREQUENT`` at most, are broadcast; the rest of a
+document's words, about a tenth, meet their counts in a join.  The recurrent
+network that predicts frequent words and word classes is trained on about
 ``TRAINING_TEXTS`` documents chosen by hash.
 
 A word outside the network's vocabulary has the chance of its class times its
@@ -17,14 +17,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.llm import recurrent_lm as lm
 from storelens.llm.text_arrays import LOWER_VALUES, prefix_hashes, span_hashes, text_blocks, words
 from storelens.operators.ranking import cut_lineage
 
-FREQUENT = 1_000_000
+FREQUENT = 300_000
 TRAINING_TEXTS = 3000
 END = 0  # stands for the end of a document
 LETTERS = 1 << 16
@@ -87,7 +87,12 @@ class Lexicon:
 
 
 def _lexicon(counts: DataFrame) -> Lexicon:
-    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
+    by_count = counts.groupBy("n").agg(F.count(F.lit(1)).alias("words"))
+    above = Window.orderBy(F.desc("n"))  # over the distinct counts, of which there are few
+    enough = by_count.withColumn("total", F.sum("words").over(above)).where(F.col("total") <= FREQUENT)
+    least = enough.agg(F.min("n")).first()[0]
+    frequent = counts.where(F.col("n") >= least).toArrow() if least else counts.limit(0).toArrow()
+    frequent = frequent.to_pandas().sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
     n_heads = min(len(frequent), lm.HEADS * lm.CLASS)
     per_letters = counts.groupBy("letters").agg(F.sum(F.col("n") + 1).alias("mass")).toPandas()
     mass = np.zeros(LETTERS)
@@ -175,8 +180,9 @@ def score_documents(docs: DataFrame) -> DataFrame:
     size = counts.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).first()
     total, distinct = size["n"] or 0, size["v"]
     lexicon = _lexicon(counts)
-    by_hash = F.xxhash64("doc_id", "text")
-    sample = training.select("text", by_hash.alias("x")).orderBy("x").limit(TRAINING_TEXTS).select("text")
+    n_texts = counts.where(F.col("word") == END).agg(F.max("n")).first()[0] or 0
+    sample = training.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(1, n_texts // TRAINING_TEXTS))) == 0)
+    sample = sample.select("text")
     rows = sample.mapInArrow(_symbols(context.broadcast(lexicon)), "symbols array<bigint>").toArrow()
     texts = [x.values.to_numpy() for x in rows.column("symbols")]
     lexicon.network = lm.train(texts, _end_symbol(lexicon))
