@@ -35,7 +35,7 @@ SHINGLE = 5
 BINS = 1 << 16
 SIGNATURE = 8  # 64-bit words
 TILE = 1024
-TURNS = 2
+TURNS = 1
 BROADCAST_DOCUMENTS = 1_000_000
 MULTIPLIERS = mix(np.arange(1, SHINGLE + 1, dtype=np.uint64) * BASE) | np.uint64(1)
 
