@@ -26,6 +26,9 @@ from storelens.streaming import daily_revenue, drops_stream
 AUDIT_DAY = "2024-04-01"
 RFM_AS_OF = "2024-01-01"
 
+# Database whose tables always show the latest upsert.
+CURRENT_STORE = "current_store"
+
 
 def output_root(spark: SparkSession) -> str:
     """Folder for tables the jobs write.
@@ -360,13 +363,15 @@ def assign_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_customers_from_drops(spark: SparkSession, root: str) -> DataFrame:
     merged = ingest.upsert_customers(_store(spark, root), read_csv_drops(spark, root))
-    path = ingest.publish_version(merged, output_dir(spark, root, "customers"))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {CURRENT_STORE}")
+    path = ingest.publish_version(merged, output_dir(spark, root, "customers"), f"{CURRENT_STORE}.customers")
     return spark.read.parquet(path)
 
 
 def upsert_products_from_drops(spark: SparkSession, root: str) -> DataFrame:
     merged = ingest.upsert_products(_store(spark, root), read_csv_drops(spark, root))
-    path = ingest.publish_version(merged, output_dir(spark, root, "products"))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {CURRENT_STORE}")
+    path = ingest.publish_version(merged, output_dir(spark, root, "products"), f"{CURRENT_STORE}.products")
     return spark.read.parquet(path)
 
 
@@ -380,7 +385,8 @@ def incremental_monthly_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Store the monthly order volume of the stored orders, then refresh it after appending."""
     store = _store(spark, root)
     results = output_dir(spark, root, "monthly_order_volume")
-    explore.monthly_order_volume(store).write.mode("overwrite").partitionBy("month").parquet(results)
+    # Kept if it is there already: only months that gain orders are written again.
+    explore.monthly_order_volume(store).write.mode("ignore").partitionBy("month").parquet(results)
     orders, _ = ingest.append_order_headers(store, read_csv_drops(spark, root))
     return ingest.incremental_monthly_refresh(spark, orders, results)
 

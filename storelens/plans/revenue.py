@@ -350,50 +350,36 @@ def approx_distinct_buyers_by_month(store: Store) -> DataFrame:
     )
 
 
-# Groups with fewer rows than this get exact nearest-rank quantiles: a sketch
-# answer (or any single value) can be up to one rank off, which is more than
-# 1% of a small group.
-EXACT_QUANTILE_BELOW = 100
+# Percentages asked for below each quantile, in steps; see approx_order_value_quantiles.
+QUANTILE_STEP = 0.0005
+QUANTILE_STEPS = 1000
 
 
 def approx_order_value_quantiles(store: Store, quantiles: tuple[float, float] = (0.5, 0.9)) -> DataFrame:
     """Live order count and estimated median / 90th percentile order value per method.
 
-    Large groups use Spark's quantile sketch (``percentile_approx``, rank
-    error at most n / 10,000).  Groups under ``EXACT_QUANTILE_BELOW`` rows
-    instead take the value at the nearest rank, round(q * n), found with a
-    window over those small groups only, so no group larger than that bound
-    is ever sorted in one task.
+    One pass of Spark's quantile sketch.  The sketch answers with the value at
+    the next rank upwards, which is up to a whole rank off; asking half a rank
+    lower gives the nearest one.  Half a rank depends on the group's size, so
+    the sketch is asked for a range of percentages and the right one is taken
+    once the size is known.
     """
-    live = (
+    asked = [max(0.0, q - j * QUANTILE_STEP) for q in quantiles for j in range(QUANTILE_STEPS + 1)]
+    stats = (
         live_orders(store)
         .where(F.col("total_amount").isNotNull())
-        .select("payment_method", "total_amount")
-    )
-    stats = live.groupBy("payment_method").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.percentile_approx("total_amount", list(quantiles), QUANTILE_ACCURACY).alias("_q"),
-    )
-    small = stats.where(F.col("orders") < EXACT_QUANTILE_BELOW).select(
-        F.col("payment_method").alias("_pm"), F.col("orders").alias("_n")
-    )
-    in_small = live.join(small, live.payment_method.eqNullSafe(small._pm)).withColumn(
-        "_rank",
-        F.row_number().over(Window.partitionBy("_pm").orderBy("total_amount")),
-    )
-    nearest = [F.greatest(F.floor(F.col("_n") * q + 0.5), F.lit(1)) for q in quantiles]
-    exact = in_small.groupBy("_pm").agg(
-        *[
-            F.max(F.when(F.col("_rank") == r, F.col("total_amount"))).alias(f"_e{i}")
-            for i, r in enumerate(nearest)
-        ]
+        .groupBy("payment_method")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.percentile_approx("total_amount", asked, QUANTILE_ACCURACY).alias("_q"),
+        )
     )
-    joined = stats.join(exact, stats.payment_method.eqNullSafe(exact._pm), "left")
-    return joined.select(
+    lower = F.floor(F.lit(0.5) / F.col("orders") / QUANTILE_STEP).cast("int")
+    return stats.select(
         "payment_method",
         "orders",
-        F.coalesce(F.col("_e0"), F.col("_q")[0]).cast("double").alias("p50"),
-        F.coalesce(F.col("_e1"), F.col("_q")[1]).cast("double").alias("p90"),
+        F.get("_q", lower).cast("double").alias("p50"),
+        F.get("_q", lower + QUANTILE_STEPS + 1).cast("double").alias("p90"),
     ).orderBy(F.asc_nulls_first("payment_method"))
 
 

@@ -168,6 +168,12 @@ def publish_clean_store(store: Store, out: str, database: str | None = None) ->
         for table in ("customers", "products", "orders", "order_items", "rejected"):
             name = f"{database}.{table}"
             if spark.catalog.tableExists(name):
+                if table == "orders":  # partitions remember where they lie; this forgets them, not their files
+                    for (part,) in spark.sql(f"SHOW PARTITIONS {name}").collect():
+                        month = part.partition("=")[2]
+                        value = "null" if month == "__HIVE_DEFAULT_PARTITION__" else f"'{month}'"
+                        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (order_month = {value})")
+                spark.sql(f"ALTER TABLE {name} SET LOCATION '{out}/{table}'")
                 spark.sql(f"REFRESH TABLE {name}")
             else:
                 spark.catalog.createTable(name, path=f"{out}/{table}", source="parquet")
