@@ -14,6 +14,7 @@ Jobs that also write tables (publishing, ingestion, suites) write below
 from __future__ import annotations
 
 import hashlib
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,12 +35,17 @@ def output_root(spark: SparkSession) -> str:
     """Folder for tables the jobs write.
 
     ``storelens.output.dir`` if the session sets it, otherwise a folder in
-    the session's warehouse (shared storage on a cluster).
+    the session's warehouse.  On a cluster one of the two must name shared
+    storage: Spark's default warehouse is a folder of the machine itself.
     """
     configured = spark.conf.get("storelens.output.dir", None)
     if configured:
         return configured.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/storelens"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    is_default = warehouse.startswith("file:") and warehouse.endswith(f"{os.getcwd()}/spark-warehouse")
+    if is_default and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set storelens.output.dir or spark.sql.warehouse.dir to a shared folder")
+    return f"{warehouse}/storelens"
 
 
 def output_dir(spark: SparkSession, root: str, job: str) -> str:
