@@ -42,12 +42,14 @@ def _compare(batches):
     for batch in batches:
         rows = []
         for doc_id, text, head, following in zip(*(batch.column(c).to_pylist() for c in batch.schema.names)):
-            edited = text[: len(text) - len(text) // 3] + head
+            kept = len(text) - len(text) // 3
+            edited = text[:kept] + head
             before, after = Prefixes(text), Prefixes(edited)
             own, changed = before.fingerprint(), after.fingerprint()
             digest = hashlib.sha256(edited.encode("utf-8")).hexdigest()
             near = likeness(own, changed), likeness(own, following)
-            rows.append((doc_id, len(text), digest, own, changed, *near, before.common_extension(0, after, 0)))
+            alike = kept + before.common_extension(kept, after, kept)
+            rows.append((doc_id, len(text), digest, own, changed, *near, alike))
         kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64(), pa.int64()]
         names = [part.split()[0] for part in RESULT.split(", ")]
         columns = list(zip(*rows)) or [()] * len(names)

@@ -47,29 +47,36 @@ class Prefixes:
             np.cumsum(codes * _powers(base, prime, len(codes)) % np.uint64(prime), out=total[1:])
             self.sums.append(total % np.uint64(prime))
 
-    def spans(self, starts: np.ndarray, size: int) -> np.ndarray:
-        """Hashes of the spans of ``size`` characters at ``starts``."""
-        out = np.zeros(len(starts), np.uint64)
+    def spans(self, starts: np.ndarray | slice, size: int) -> np.ndarray:
+        """Hashes of the spans of ``size`` characters at ``starts``, which a slice names without copying."""
+        ends = slice(starts.start + size, starts.stop + size) if isinstance(starts, slice) else starts + size
+        out = np.uint64(0)
         for total, base, prime in zip(self.sums, BASES, PRIMES):
             p = np.uint64(prime)
             back = _powers(pow(base, -1, prime), prime, self.length + 1)[starts]
-            out = (out << np.uint64(31)) | ((total[starts + size] + p - total[starts]) % p * back % p)
+            out = (out << np.uint64(31)) | ((total[ends] + p - total[starts]) * back % p)  # below 2^63
         return out
 
     def common_extension(self, start: int, other: Prefixes, other_start: int) -> int:
-        """Length of the longest equal run from ``start`` here and ``other_start`` there."""
-        low, high = 0, min(self.length - start, other.length - other_start)
+        """Length of the longest equal run from ``start`` here and ``other_start`` there.
+
+        Lengths double until the runs differ; a binary search follows, so a short run takes few steps.
+        """
+        low, high, reach = 0, min(self.length - start, other.length - other_start), 1
         while low < high:
-            middle = (low + high + 1) // 2
+            middle = min(reach, (low + high + 1) // 2)
             here, there = self.spans(np.array([start]), middle), other.spans(np.array([other_start]), middle)
-            low, high = (middle, high) if here[0] == there[0] else (low, middle - 1)
+            if here[0] == there[0]:
+                low, reach = middle, 2 * reach
+            else:
+                high, reach = middle - 1, self.length
         return low
 
     def fingerprint(self) -> str:
         """Hexadecimal fingerprint; the empty text has one too."""
         whole = int(mix(self.spans(np.array([0]), self.length) ^ np.uint64(self.length))[0])
         size = min(SPAN, self.length)
-        hashes = mix(self.spans(np.arange(self.length - size + 1), size)) >> np.uint64(32) if size else np.zeros(0, np.uint64)
+        hashes = mix(self.spans(slice(0, self.length - size + 1), size)) >> np.uint64(32) if size else np.zeros(0, np.uint64)
         if len(hashes) > 64 * KEPT:  # the smallest are among those below a bound that leaves enough of them
             few = hashes[hashes < np.uint64((1 << 32) * 16 * KEPT // len(hashes))]
             few = np.unique(few)
