@@ -463,3 +463,17 @@ def purchase_interval_by_buyer_type(spark: SparkSession, root: str) -> DataFrame
 
 def basket_size_by_month(spark: SparkSession, root: str) -> DataFrame:
     return explore.basket_size_by_month(_store(spark, root))
+
+
+def repeat_purchase_gap(spark: SparkSession, root: str) -> DataFrame:
+    return customers.repeat_purchase_gap(_store(spark, root))
+
+
+def category_report_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return products.category_report_by_month(_store(spark, root))
+
+
+def published_orders_on_date(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the clean store, then read one day's orders from it."""
+    publish_clean_store(spark, root)
+    return suites.published_orders_on_date(spark, output_dir(spark, root, "clean_store"), "2023-06-15")

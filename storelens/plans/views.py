@@ -54,8 +54,7 @@ def order_summary(store: Store, view_name: str | None = "order_summary") -> Data
     p = store.products.select("product_id", "product_name", "category", "cost_price")
     profit = F.col("line_total") - F.col("quantity") * F.col("cost_price")
     summary = (
-        i.join(o, "order_id")
-        .join(c, "customer_id")
+        i.join(o.join(c, "customer_id"), "order_id")  # customers meet orders, not the many more lines
         .join(p, "product_id")
         .withColumn("line_profit", F.round(profit, 2).cast("decimal(22,2)"))
         .withColumn("margin_pct", row_ratio(profit * F.lit(100), "line_total", 1, "decimal(12,1)"))
