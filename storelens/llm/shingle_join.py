@@ -9,8 +9,8 @@ similarity of at least 0.8; links join documents into groups.  No link is lost:
    those are compared between documents.
 2. Documents with equal sets count as one from here on.
 3. Of all documents that share such a shingle, one is compared with every
-   other, ``TURNS`` times with another choice.  That links large groups of copies
-   without comparing all their pairs.
+   other, ``TURNS`` times with another choice, and then left out.  That links
+   large groups of copies without comparing all their pairs.
 4. Where a shingle still joins documents of different groups, they are dealt
    into tiles by size band and number, and compared pair by pair within tiles.
 5. A pair is dropped at once if the bitmap signatures of its sets differ in too
@@ -35,7 +35,7 @@ SHINGLE = 5
 BINS = 1 << 16
 SIGNATURE = 8  # 64-bit words
 TILE = 1024
-TURNS = 1
+TURNS = 2
 BROADCAST_DOCUMENTS = 1_000_000
 MULTIPLIERS = mix(np.arange(1, SHINGLE + 1, dtype=np.uint64) * BASE) | np.uint64(1)
 
@@ -127,6 +127,27 @@ def _describe(levels):
     return run
 
 
+def _shared(batches):
+    """Of rows sorted by shingle and node, those whose shingle has a neighbour with another node.
+
+    Repeated rows give one row.  The first and the last row of a task always stay,
+    as their neighbours may be in another task.
+    """
+    held, held_stays = np.zeros((2, 0), np.int64), True
+    for batch in batches:
+        rows = np.concatenate([held, [batch.column(0).to_numpy(), batch.column(1).to_numpy()]], axis=1)
+        if not rows.size:
+            continue
+        new = np.append(True, (rows[:, 1:] != rows[:, :-1]).any(axis=0))
+        rows = rows[:, new]
+        same = rows[0, 1:] == rows[0, :-1]
+        stays = np.append(held_stays, same) | np.append(same, False)
+        held, held_stays = rows[:, -1:], bool(stays[-1])
+        out = rows[:, :-1][:, stays[:-1]]
+        yield pa.RecordBatch.from_arrays([pa.array(out[0]), pa.array(out[1])], names=["shingle", "node"])
+    yield pa.RecordBatch.from_arrays([pa.array(held[0]), pa.array(held[1])], names=["shingle", "node"])
+
+
 def _wide_signature(shingles: np.ndarray) -> bytes:
     """Set size, then a signature like the above with at least two bits for every shingle."""
     bits = max(64, 1 << (2 * len(shingles) - 1).bit_length())
@@ -237,10 +258,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .select("node", "of.doc_id", "of.text_key", "n", *bits)
     )
 
-    # Shingles that lead to more than one node, with every node they lead to.
-    leads = sets.where("node is not null").select(F.explode("first").alias("shingle"), "node")
-    shared = cut_lineage(leads.groupBy("shingle").count().where("count > 1").select("shingle"))
-    leads = cut_lineage(leads.join(shared, "shingle").distinct())
+    # Shingles that lead to more than one node, with every node they lead to.  Sorting brings these together in one
+    # turn; the last column spreads the copies of one text over several tasks.
+    order = ["shingle", "node", "part"]
+    leads = sets.where("node is not null").select(F.explode("first"), "node", F.expr("pmod(doc_id, 256)")).toDF(*order)
+    leads = leads.repartitionByRange(*order).sortWithinPartitions(*order).select("shingle", "node")
+    leads = cut_lineage(leads.mapInArrow(_shared, "shingle bigint, node bigint"))
 
     # One node of each shingle against all others, several times over; a shingle within one group is done.
     placed, links = leads.withColumn("root", F.col("node")), None
@@ -262,7 +285,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         )
         found = _verified(pairs, docs, nodes, levels)
         links = found if links is None else links.union(found)
-        placed = leads.select("shingle", "node").join(connected_components(links), "node", "left")
+        placed = leads.where("node <> centre").select("shingle", "node")  # the centre has met all others
+        placed = placed.join(connected_components(links), "node", "left")
         placed = placed.withColumn("root", F.coalesce("root", "node"))
 
     # Pairs that are still in different groups, tile by tile.
