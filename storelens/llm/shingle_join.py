@@ -235,11 +235,13 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, levels) -> Da
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id, text_key, n_shingles, node, component_id.
+    """One row per document: doc_id, text_key, n_shingles, node, root, component_id.
 
-    ``component_id`` is the smallest doc_id of the document's group, itself
-    included; ``node`` is equal for equal shingle sets.  A text without words
-    (or null) has no shingles, a null ``node`` and is linked with nothing.
+    ``root`` is equal for all documents of a group and for no others.
+    ``component_id`` is the group's smallest doc_id; where ids are null or
+    repeated, several groups can have the same.  ``node`` is equal for equal
+    shingle sets.  A text without words (or null) has no shingles, a null
+    ``node`` and ``root``, and is linked with nothing.
     """
     docs = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     levels = docs.sparkSession.sparkContext.broadcast(crowding(docs))
@@ -313,11 +315,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     groups = nodes.join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = groups.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    named = cut_lineage(groups.select("node", "root").join(smallest, "root").select("node", "component_id"))
+    named = cut_lineage(groups.select("node", "root").join(smallest, "root").select("node", "root", "component_id"))
     return (
         sets.select("doc_id", "text_key", F.col("n").alias("n_shingles"), "node")
         .join(named, "node", "left")
-        .select("doc_id", "text_key", "n_shingles", "node", F.coalesce("component_id", "doc_id").alias("component_id"))
+        .withColumn("component_id", F.coalesce("component_id", "doc_id"))
+        .select("doc_id", "text_key", "n_shingles", "node", "root", "component_id")
     )
 
 
@@ -328,7 +331,7 @@ def keep_one_per_group(docs: DataFrame) -> DataFrame:
     """
     found = cut_lineage(near_duplicates(docs))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("x"), "doc_id", "text_key")).alias("keep")
-    kept = found.where("node is not null").groupBy("component_id").agg(first).select("keep.doc_id", "keep.text_key")
+    kept = found.where("node is not null").groupBy("root").agg(first).select("keep.doc_id", "keep.text_key")
     kept = kept.toDF("_id", "_key")
     keyed = docs.withColumn("_text_key", F.xxhash64("text"))
     with_words = F.col("text").rlike(r"[^\x20\x09-\x0D]")

@@ -89,6 +89,15 @@ def test_near_duplicate_groups_match_all_pairs(docs, rows, nothing):
     assert shingle_join.keep_one_per_group(nothing).count() == 0
 
 
+def test_different_texts_stay_whatever_their_ids(spark):
+    # Texts and ids made up for the test: null and repeated ids on texts that have nothing in common.
+    rng = random.Random(11)
+    texts = [_sentence(rng, 40) for _ in range(5)]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4]), (None, texts[4])]
+    kept = shingle_join.keep_one_per_group(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert Counter(map(tuple, kept.collect())) == Counter(rows[:5])
+
+
 def test_repeated_passages_match_direct_search(docs, rows, nothing):
     size = 200
     data = [(r[1] or "").encode() for r in rows]
