@@ -2,9 +2,13 @@
 
 Word counts come from all training documents and are kept as a distributed table.
 The most frequent words, ``FREQUENT`` at most, are broadcast; the rest of a
-document's words, about a tenth, meet their counts in a join.  The recurrent
-network that predicts frequent words and word classes is trained on about
-``TRAINING_TEXTS`` documents chosen by hash.
+document's words, about a tenth, meet their counts in a join.
+
+The recurrent network that predicts frequent words and word classes learns from
+all training documents as well, each of them once.  Every partition trains a
+network of its own on its documents, and the weights are averaged, in proportion
+to the words learned.  That happens a few times, each time with other documents,
+and every partition goes on from the last average.
 
 A word outside the network's vocabulary has the chance of its class times its
 share of the class's count, where every count is raised by one and each class
@@ -25,7 +29,10 @@ from storelens.llm.text_arrays import LOWER_VALUES, prefix_hashes, span_hashes,
 from storelens.operators.ranking import cut_lineage
 
 FREQUENT = 300_000
-TRAINING_TEXTS = 3000
+SHARES = 16
+ROUNDS = [(0, 1, 0.01), (1, 5, 0.01), (5, SHARES, 0.005)]  # first and last share of the documents, pace
+STREAM = 1 << 20  # symbols that a partition learns from at a time
+SLICES = 64  # of the weights, which are averaged apart
 END = 0  # stands for the end of a document
 LETTERS = 1 << 16
 
@@ -150,17 +157,65 @@ def _score(shared):
     return run
 
 
-def _symbols(shared):
-    def run(batches):
+def _learn(shared, network, pace: float):
+    """Train a copy of the network on a partition's texts; gives its weights in slices."""
+
+    def streams(batches):
+        held, size = [], 0
         for batch in batches:
-            hashes, letters, starts = _tokens(batch.column("text"))
-            symbols, _ = shared.value.look_up(hashes, letters)
-            texts = pa.LargeListArray.from_arrays(pa.array(starts, pa.int64()), pa.array(symbols, pa.int64()))
-            yield pa.RecordBatch.from_arrays([texts.cast(pa.list_(pa.int64()))], names=["symbols"])
+            for at in range(0, batch.num_rows, 1000):
+                hashes, letters, _ = _tokens(batch.column("text").slice(at, 1000))
+                held.append(shared.value.look_up(hashes, letters)[0].astype(np.int16))
+                size += len(hashes)
+                if size >= STREAM:
+                    yield np.concatenate(held)
+                    held, size = [], 0
+        if size:
+            yield np.concatenate(held)
+
+    def run(batches):
+        own = network.value.with_weights(network.value.flat())
+        n = lm.learn(own, streams(batches), _end_symbol(shared.value), pace)
+        if n:
+            yield _slices({i: (n, x) for i, x in enumerate(np.array_split(own.flat(), SLICES))})
 
     return run
 
 
+def _slices(weights: dict[int, tuple[int, np.ndarray]]) -> pa.RecordBatch:
+    values = [x.astype(np.float32).tobytes() for _, x in weights.values()]
+    columns = [pa.array(weights, pa.int64()), pa.array([n for n, _ in weights.values()], pa.int64()), pa.array(values, pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, names=["slice", "n", "weights"])
+
+
+def _average(batches):
+    """Average each slice over all rows, by the number of words learned."""
+    found: dict[int, tuple[int, np.ndarray]] = {}
+    for batch in batches:
+        for i, n, values in zip(*(c.to_pylist() for c in batch.columns)):
+            new = np.frombuffer(values, np.float32).astype(np.float64)
+            before, mean = found.get(i, (0, new))
+            found[i] = before + n, mean + (new - mean) * (n / (before + n))
+    yield _slices(found)
+
+
+def _train(training: DataFrame, lexicon: Lexicon) -> lm.Network:
+    context = training.sparkSession.sparkContext
+    heads = lexicon.symbol < lm.HEADS * lm.CLASS
+    seen = np.bincount(lexicon.symbol[heads], lexicon.count[heads], lm.HEADS * lm.CLASS) + 1
+    network = lm.Network.new(np.concatenate([seen, lexicon.class_total]))
+    shared = context.broadcast(lexicon)
+    share = F.pmod(F.xxhash64("doc_id", "text"), F.lit(SHARES))
+    schema = "slice bigint, n bigint, weights binary"
+    for first, last, pace in ROUNDS:
+        texts = training.where((share >= first) & (share < last)).select("text")
+        learned = texts.mapInArrow(_learn(shared, context.broadcast(network), pace), schema)
+        rows = learned.repartition("slice").mapInArrow(_average, schema).toArrow().sort_by("slice")
+        if rows.num_rows:
+            network = network.with_weights(np.frombuffer(b"".join(rows.column("weights").to_pylist()), np.float32))
+    return network
+
+
 def score_documents(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score.
 
@@ -180,12 +235,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     size = counts.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).first()
     total, distinct = size["n"] or 0, size["v"]
     lexicon = _lexicon(counts)
-    n_texts = counts.where(F.col("word") == END).agg(F.max("n")).first()[0] or 0
-    sample = training.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(1, n_texts // TRAINING_TEXTS))) == 0)
-    sample = sample.select("text")
-    rows = sample.mapInArrow(_symbols(context.broadcast(lexicon)), "symbols array<bigint>").toArrow()
-    texts = [x.values.to_numpy() for x in rows.column("symbols")]
-    lexicon.network = lm.train(texts, _end_symbol(lexicon))
+    lexicon.network = _train(training, lexicon)
 
     scored = cut_lineage(
         docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "text").mapInArrow(

@@ -269,3 +269,15 @@ def test_document_scores_count_every_word(docs, rows, nothing):
     )
     assert found == base and (got["train_tokens"] == total).all() and (got["score"] < 0).all()
     assert document_scores.score_documents(nothing.selectExpr("doc_id", "text", "false as held_out")).count() == 0
+
+
+def test_scores_learn_from_every_training_document(spark):
+    # Two phrases made up for the test; a document's hash decides which of them it holds.
+    def third(phrase):
+        return F.pmod(F.xxhash64("doc_id", F.lit(phrase)), F.lit(3))
+
+    phrase = F.when(third("up and down") == 0, "up and down").when(third("left or right") != 0, "left or right")
+    docs = spark.range(13000).withColumnRenamed("id", "doc_id").withColumn("text", phrase).where("text is not null")
+    scored = document_scores.score_documents(docs.withColumn("held_out", F.lit(False))).join(docs, "doc_id")
+    mean = {r.text: r.score for r in scored.groupBy("text").agg(F.avg("score").alias("score")).collect()}
+    assert mean["up and down"] > -1 and mean["left or right"] > -1
