@@ -1,7 +1,9 @@
 """Group near-duplicate documents by the Jaccard similarity of their word shingles.
 
 Two documents are linked when their sets of five-word shingles have a Jaccard
-similarity of at least 0.8; links join documents into groups.  No link is lost:
+similarity of at least 0.8; links join documents into groups.  The groups are
+complete, and they are all that is returned: pairs that are already in one group
+are not compared, so there is no list of all similar pairs, nor a count of them.
 
 1. Shingles get one order for the whole corpus: those from crowded hash bins,
    such as boilerplate, come last.  Two sets that are similar enough must share
