@@ -11,8 +11,10 @@ also move far more bytes than the corpus has.  Only suffixes that can tie over
    as a whole is repeated as a whole.
 3. What is left are anchors with different surroundings.  Each such anchor is a
    bucket of suffixes; a bucket is ordered by the hashes of its windows, where
-   equal neighbours are repeats.  A task holds a few buckets at a time, and a
-   bucket with very many members is split by the windows' offset.
+   equal neighbours are repeats.  A task holds a few buckets at a time.
+4. No task could hold the bucket of an anchor with more than ``MEMBERS``
+   different surroundings, such as a line that most documents have.  Its windows
+   become rows of their own, and those with equal hashes are repeats.
 
 Matches never cross documents.  Texts shorter than ``length`` bytes, empty and
 null texts have no repeats of their own.  A text that occurs in two rows is
@@ -25,7 +27,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -101,32 +103,30 @@ def _cut_out(length: int):
                 if i != at:
                     at, text = i, _unpack(texts[i].as_py())
                 pieces.append(text[start : start + n - 1 + length])
-            columns = [parts.field(c) for c in ("anchor", "span", "place", "times", "parts")]
+            columns = [parts.field(c) for c in ("anchor", "span", "place", "times")]
             keys = pa.array(batch.column("text_key").to_numpy()[owner])
             yield pa.RecordBatch.from_arrays(
                 [keys, *columns, pa.array(pieces, pa.binary())],
-                names=["text_key", "anchor", "span", "place", "times", "parts", "piece"],
+                names=["text_key", "anchor", "span", "place", "times", "piece"],
             )
 
     return run
 
 
 def _repeats_in_buckets(length: int):
-    """Compare the windows of runs that share an anchor; rows come sorted by anchor and part."""
+    """Compare the windows of runs that share an anchor; rows come sorted by anchor."""
 
     def compare(table: pa.Table) -> pa.RecordBatch:
         table = table.combine_chunks()
-        column = {c: table.column(c).to_numpy() for c in ("text_key", "anchor", "span", "place", "times", "parts", "part")}
-        _, single = np.unique(np.stack([column["span"], column["anchor"], column["part"]]), axis=1, return_index=True)
+        column = {c: table.column(c).to_numpy() for c in ("text_key", "anchor", "span", "place", "times")}
+        _, single = np.unique(np.stack([column["span"], column["anchor"]]), axis=1, return_index=True)
         column = {c: v[single] for c, v in column.items()}
         pieces = table.column("piece").take(pa.array(single)).to_pylist()
         data = np.frombuffer(b"".join(pieces), np.uint8)
         begin = np.cumsum([0, *map(len, pieces)])[:-1]
-        n, offset = (column["place"] >> 16) & 0xFFFF, column["place"] & 0xFFFF
+        n = (column["place"] >> 16) & 0xFFFF
         owner = np.repeat(np.arange(len(n)), n)
         window = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)
-        own = (offset[owner] - window) % column["parts"][owner] == column["part"][owner]
-        owner, window = owner[own], window[own]
         starts = begin[owner] + window
         hashes = span_hashes(prefix_hashes(data), starts, starts + length)
         order = np.argsort(hashes, kind="stable")
@@ -159,8 +159,8 @@ def _repeats_in_buckets(length: int):
             if size < BUCKET_BYTES:
                 continue
             table = pa.Table.from_batches(held)
-            anchor, part = table.column("anchor").to_numpy(), table.column("part").to_numpy()
-            ends = np.flatnonzero((anchor[1:] != anchor[:-1]) | (part[1:] != part[:-1])) + 1
+            anchor = table.column("anchor").to_numpy()
+            ends = np.flatnonzero(anchor[1:] != anchor[:-1]) + 1
             if len(ends):
                 yield compare(table.slice(0, ends[-1]))
                 rest = table.slice(ends[-1]).combine_chunks().to_batches()
@@ -171,6 +171,45 @@ def _repeats_in_buckets(length: int):
     return run
 
 
+def _windows_of(anchors, length: int):
+    """Hash and place of every window whose anchor is one of ``anchors`` (sorted)."""
+
+    def run(batches):
+        for batch in batches:
+            keys = batch.column("text_key").to_numpy()
+            for at, _, data, offsets in text_blocks(batch.column("text")):
+                row, anchor, _, start, n, _ = _runs(data, offsets, length)
+                place = np.searchsorted(anchors.value, anchor.view(np.int64))
+                wanted = anchors.value[np.minimum(place, len(anchors.value) - 1)] == anchor.view(np.int64)
+                row, start, n = row[wanted], start[wanted], n[wanted]
+                start = np.repeat(start, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                row = np.repeat(row, n)
+                begin = offsets[row] + start
+                hashes = span_hashes(prefix_hashes(data), begin, begin + length)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes.view(np.int64)), pa.array(keys[at + row]), pa.array(start.astype(np.int64))],
+                    names=["window", "text_key", "start"],
+                )
+
+    return run
+
+
+def _repeats_by_window(texts: DataFrame, anchors: np.ndarray, length: int) -> DataFrame:
+    """Repeated ranges around the given anchors: text_key, start, end.
+
+    Every window is a row, so the work grows with the text and is dealt out
+    however often an anchor or a window occurs.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(np.sort(anchors))
+    windows = cut_lineage(texts.mapInArrow(_windows_of(shared, length), "window bigint, text_key bigint, start bigint"))
+    repeated = windows.groupBy("window").count().where("count > 1").select("window")
+    places = windows.join(repeated, "window").select("text_key", "start").distinct()
+    # Neighbouring windows keep their distance to their number within the text.
+    number = F.row_number().over(Window.partitionBy("text_key").orderBy("start"))
+    ranges = places.withColumn("range", F.col("start") - number).groupBy("text_key", "range")
+    return ranges.agg(F.min("start").alias("start"), (F.max("start") + length).alias("end")).drop("range")
+
+
 def _pack(batches):
     """Compress texts, which then take less room when they are shuffled."""
     for batch in batches:
@@ -215,25 +254,26 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     start, n = F.shiftright("place", 32), F.shiftright("place", 16).bitwiseAND(F.lit(0xFFFF))
     whole = whole.select("text_key", start.alias("start"), (start + n + (length - 1)).alias("end")).distinct()
 
-    several = spans.groupBy("anchor").count().where("count > 1")
-    several = cut_lineage(several.select("anchor", F.ceil(F.col("count") / MEMBERS).alias("parts")))
+    several = cut_lineage(spans.groupBy("anchor").count().where("count > 1"))
     wanted = (
-        spans.join(several, "anchor")
+        spans.join(several.where(F.col("count") <= MEMBERS).select("anchor"), "anchor")
         .groupBy("of.text_key")
-        .agg(F.collect_list(F.struct("anchor", "span", "of.place", "times", "parts")).alias("runs"))
+        .agg(F.collect_list(F.struct("anchor", "span", "of.place", "times")).alias("runs"))
     )
     pieces = (
         packed_texts(docs.select("text"))
         .join(cut_lineage(wanted), "text_key")
         .mapInArrow(
-            _cut_out(length),
-            "text_key bigint, anchor bigint, span bigint, place bigint, times bigint, parts bigint, piece binary",
+            _cut_out(length), "text_key bigint, anchor bigint, span bigint, place bigint, times bigint, piece binary"
         )
-        .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-        .repartition("anchor", "part")
-        .sortWithinPartitions("anchor", "part")
+        .repartition("anchor")
+        .sortWithinPartitions("anchor")
     )
     partly = pieces.mapInArrow(_repeats_in_buckets(length), "text_key bigint, start bigint, end bigint")
+    # At most one in MEMBERS runs has such an anchor of its own, so these are few.
+    crowded = several.where(F.col("count") > MEMBERS).select("anchor").toArrow().column("anchor").to_numpy()
+    if len(crowded):
+        partly = partly.union(_repeats_by_window(texts, crowded, length))
     return cut_lineage(
         whole.union(partly).distinct().groupBy("text_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     )

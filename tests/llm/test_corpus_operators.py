@@ -117,6 +117,20 @@ def test_repeated_passages_match_direct_search(docs, rows, nothing):
     assert repeated_passages.cut_repeats(nothing).count() == 0
 
 
+def test_crowded_passages_match_direct_search(docs, rows, nothing, monkeypatch):
+    def gathers_nothing(length):
+        def run(batches):
+            for batch in batches:
+                assert not batch.num_rows, "a crowded anchor's surroundings meet in one task"
+            yield from ()
+
+        return run
+
+    monkeypatch.setattr(repeated_passages, "MEMBERS", 1)
+    monkeypatch.setattr(repeated_passages, "_repeats_in_buckets", gathers_nothing)
+    test_repeated_passages_match_direct_search(docs, rows, nothing)
+
+
 def test_benchmark_text_is_found_and_removed(spark, nothing):
     item = "the quick brown fox jumps over the lazy dog while nobody is looking"
     docs = spark.createDataFrame(
