@@ -2,11 +2,14 @@
 
 Every function takes ``(spark, root)`` where ``root`` holds ``documents.parquet``
 (doc_id, text, lang, source, n_chars) and, where a job needs them,
-``labels.parquet``, ``benchmark.parquet`` or ``pages.parquet``.
+``labels.parquet``, ``benchmark.parquet`` or ``pages.parquet``.  Tokenizer files lie
+in the folder that TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +20,10 @@ from storelens.llm import (
     host_reputation,
     language_id,
     mixing,
+    quality_trees,
     repeated_passages,
     shingle_join,
+    token_alignment,
     toxicity,
 )
 from storelens.operators.ranking import cut_lineage
@@ -117,3 +122,25 @@ def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     docs = table(spark, root, "documents").select("doc_id", "text", held_out.alias("held_out"))
     return document_scores.score_documents(docs)
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics of every document and whether it is worth keeping, learned from quality labels."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    labels = table(spark, root, "labels").select("doc_id", (F.col("quality") == 1).alias("good"))
+    judged = quality_trees.judge_quality(docs, quality_trees.fit_quality(docs, labels))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "quality")
+
+
+def tokenizer_links(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How two tokenizers cut every document, and how usual the links between their tokens are."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    aligned = token_alignment.align_tokens(
+        table(spark, root, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model"
+    )
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    found = token_alignment.link_agreement(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return found.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
