@@ -16,7 +16,7 @@ tokenizer drops or rewrites), has no tokens.  Repeated rows count each by itself
 
 from __future__ import annotations
 
-import os
+import json
 import uuid
 from dataclasses import dataclass
 from functools import lru_cache
@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 from storelens.llm.text_arrays import text_blocks
 from storelens.operators.ranking import cut_lineage, ensure_checkpoint_dir
 
+#: How byte-level vocabularies split a text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PRODUCT_TERMS = 1 << 20
 #: Id pairs looked up in a table that every task holds (13 bytes each); rarer ones are joined.
 COMMON_PAIRS = 1 << 20
@@ -101,18 +103,12 @@ class Vocabulary:
             spelt = [_piece_bytes(pieces, i) for i in range(pieces.get_piece_size())]
             self.encode = lambda texts: pieces.encode(texts, num_threads=1)
         else:
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one task has one core
-            from tokenizers import Tokenizer
-
-            model = Tokenizer.from_file(path)
-            model.encode_special_tokens = True
-            letters = _byte_letters()
-            spelt = [b""] * model.get_vocab_size()
-            for token, i in model.get_vocab(with_added_tokens=False).items():
-                spelt[i] = bytes(letters[c] for c in token)
-            self.encode = lambda texts: [
-                e.ids for e in model.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)
-            ]
+            from tiktoken import Encoding
+
+            spelt = _ranked_tokens(path)
+            ranks = {token: i for i, token in enumerate(spelt)}
+            model = Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+            self.encode = lambda texts: [model.encode_ordinary(" " + t) for t in texts]
         self.bytes = pa.array(spelt, pa.large_binary())
         self.lengths = np.array([len(s) for s in spelt])
 
@@ -120,6 +116,22 @@ class Vocabulary:
         return len(self.lengths)
 
 
+def _ranked_tokens(path: str) -> list[bytes]:
+    """The bytes of every mergeable token by id; ids must follow the order of the merges."""
+    with open(path, encoding="utf-8") as file:
+        model = json.load(file)["model"]
+    letters = _byte_letters()
+    merged = ["".join(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
+    ids = model["vocab"]
+    if [ids[token] for token in merged] != list(range(256, 256 + len(merged))):
+        raise ValueError(f"{path}: token ids do not follow the order of the merges")
+    spelt = [b""] * (256 + len(merged))
+    for token, i in ids.items():
+        if i < len(spelt):
+            spelt[i] = bytes(letters[c] for c in token)
+    return spelt
+
+
 def _piece_bytes(pieces, i: int) -> bytes:
     if pieces.is_byte(i):
         return bytes([int(pieces.id_to_piece(i)[3:-1], 16)])
