@@ -165,7 +165,7 @@ def fit_trees(
     A split on a feature with a direction is taken only if the values of its sides
     keep that order, and all values below them stay on their side of the midpoint.
     """
-    weight = np.ones(len(x)) if weight is None else weight / weight.mean()
+    weight = np.ones(len(x)) if weight is None or not len(x) else weight / weight.mean()
     inner = 2**depth - 1
     share = np.clip((weight * good).sum() / max(weight.sum(), 1e-9), 1e-6, 1 - 1e-6) if len(x) else 0.5
     start = float(np.log(share / (1 - share)))
