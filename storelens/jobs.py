@@ -19,7 +19,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from storelens.operators import constraints
-from storelens.plans import customers, explore, ingest, products, quality, revenue, suites, views
+from storelens.operators.ranking import cut_lineage
+from storelens.plans import (
+    accounts,
+    bundles,
+    costing,
+    customers,
+    explore,
+    ingest,
+    products,
+    quality,
+    revenue,
+    suites,
+    views,
+)
+from storelens.sources import csv_drops
 from storelens.sources.tables import load_store, read_csv_drops
 from storelens.streaming import daily_revenue, drops_stream
 
@@ -477,3 +491,24 @@ def published_orders_on_date(spark: SparkSession, root: str) -> DataFrame:
     """Publish the clean store, then read one day's orders from it."""
     publish_clean_store(spark, root)
     return suites.published_orders_on_date(spark, output_dir(spark, root, "clean_store"), "2023-06-15")
+
+
+def merge_duplicate_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The person behind every account; all orders are written under one account per person."""
+    merged = accounts.merge_duplicate_customers(_store(spark, root))
+    out = output_dir(spark, root, "merge_duplicate_customers")
+    merged.orders.write.mode("overwrite").parquet(f"{out}/orders")
+    return merged.accounts
+
+
+def product_bundles(spark: SparkSession, root: str) -> DataFrame:
+    return bundles.product_bundles(_store(spark, root))
+
+
+def monthly_profit_at_cost_of_day(spark: SparkSession, root: str) -> DataFrame:
+    """Profit per month over stored and delivered orders, at the product costs of their days."""
+    store, drops = _store(spark, root), read_csv_drops(spark, root)
+    parsed = cut_lineage(csv_drops.parse_drops(drops))
+    grown = ingest.append_orders(store, drops, parsed)
+    sold = store.with_tables(orders=grown.orders.drop("source"), order_items=grown.order_items.drop("source"))
+    return costing.monthly_profit_at_cost_of_day(sold, csv_drops.typed_rows(parsed, "products", keep_source=True))
