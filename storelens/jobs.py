@@ -27,6 +27,7 @@ from storelens.plans import (
     customers,
     explore,
     ingest,
+    predict,
     products,
     quality,
     revenue,
@@ -41,6 +42,9 @@ from storelens.streaming import daily_revenue, drops_stream
 AUDIT_DAY = "2024-04-01"
 RFM_AS_OF = "2024-01-01"
 
+# The day predictions are made: the start of the last festive quarter.
+PREDICT_AS_OF = "2023-10-01"
+
 # Database whose tables always show the latest upsert.
 CURRENT_STORE = "current_store"
 
@@ -512,3 +516,11 @@ def monthly_profit_at_cost_of_day(spark: SparkSession, root: str) -> DataFrame:
     grown = ingest.append_orders(store, drops, parsed)
     sold = store.with_tables(orders=grown.orders.drop("source"), order_items=grown.order_items.drop("source"))
     return costing.monthly_profit_at_cost_of_day(sold, csv_drops.typed_rows(parsed, "products", keep_source=True))
+
+
+def churn_scores(spark: SparkSession, root: str) -> DataFrame:
+    return predict.churn_scores(_store(spark, root), PREDICT_AS_OF)
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return predict.demand_forecast(_store(spark, root), PREDICT_AS_OF)
