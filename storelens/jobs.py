@@ -409,8 +409,8 @@ def incremental_monthly_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Store the monthly order volume of the stored orders, then refresh it after appending."""
     store = _store(spark, root)
     results = output_dir(spark, root, "monthly_order_volume")
-    # Kept if it is there already: only months that gain orders are written again.
-    explore.monthly_order_volume(store).write.mode("ignore").partitionBy("month").parquet(results)
+    if not ingest.is_written(spark, results):  # later runs write only the months that gain orders
+        explore.monthly_order_volume(store).write.mode("overwrite").partitionBy("month").parquet(results)
     orders, _ = ingest.append_order_headers(store, read_csv_drops(spark, root))
     return ingest.incremental_monthly_refresh(spark, orders, results)
 

@@ -57,7 +57,7 @@ def sold_by_product(
         "order_id", "product_id", "quantity", "line_total", "discount_percent"
     )
     if product_ids is not None:
-        lines = lines.join(product_ids.select("product_id").distinct(), "product_id", "left_semi")
+        lines = lines.join(product_ids.select("product_id"), "product_id", "left_semi")  # plain: a hot product can be split
     w = F.col("weight")
     return (
         lines.join(weights, "order_id")

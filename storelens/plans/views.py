@@ -89,16 +89,16 @@ def category_revenue_from_summary(store: Store) -> DataFrame:
     Equal to summing ``line_total`` of the view's live rows per category:
     orders whose customer is missing drop out and a repeated customers row
     multiplies.  Instead of building the wide view at line grain, each live
-    order row is weighted by its number of customers rows, lines are summed
-    per product with those weights, and products are joined last.
+    order id is weighted by its pairs of order and customers rows, lines are
+    summed per product with those weights, and products are joined last.
+    Customers are joined as they are, so a busy buyer's orders can be split.
     """
-    customer_rows = store.customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("c_rows"))
     weights = (
         store.orders.where(is_live("status"))
         .select("order_id", "customer_id")
-        .join(customer_rows, "customer_id")
+        .join(store.customers.select("customer_id"), "customer_id")
         .groupBy("order_id")
-        .agg(F.sum("c_rows").alias("weight"))
+        .agg(F.count(F.lit(1)).alias("weight"))
     )
     per_product = (
         store.order_items.select("order_id", "product_id", "line_total")
