@@ -27,6 +27,7 @@ from storelens.plans import (
     customers,
     explore,
     ingest,
+    nightly,
     predict,
     products,
     quality,
@@ -524,3 +525,9 @@ def churn_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     return predict.demand_forecast(_store(spark, root), PREDICT_AS_OF)
+
+
+def nightly_store_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Take in all new deliveries and publish the clean store with its reports."""
+    out = output_dir(spark, root, "nightly_store")
+    return nightly.nightly_refresh(_store(spark, root), read_csv_drops(spark, root), out, database="nightly_store")

@@ -164,21 +164,7 @@ def publish_clean_store(store: Store, out: str, database: str | None = None) ->
         .parquet(f"{out}/orders")
     )
     if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        for table in ("customers", "products", "orders", "order_items", "rejected"):
-            name = f"{database}.{table}"
-            if spark.catalog.tableExists(name):
-                if table == "orders":  # partitions remember where they lie; this forgets them, not their files
-                    for (part,) in spark.sql(f"SHOW PARTITIONS {name}").collect():
-                        month = part.partition("=")[2]
-                        value = "null" if month == "__HIVE_DEFAULT_PARTITION__" else f"'{month}'"
-                        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (order_month = {value})")
-                spark.sql(f"ALTER TABLE {name} SET LOCATION '{out}/{table}'")
-                spark.sql(f"REFRESH TABLE {name}")
-            else:
-                spark.catalog.createTable(name, path=f"{out}/{table}", source="parquet")
-            if table == "orders":
-                spark.catalog.recoverPartitions(name)
+        register_published(spark, out, database)
 
     parts = []
     for entity in constraints.ENTITIES:
@@ -199,6 +185,25 @@ def publish_clean_store(store: Store, out: str, database: str | None = None) ->
     return result
 
 
+def register_published(spark: SparkSession, out: str, database: str) -> None:
+    """Point the tables of ``database`` at a store published to ``out``, creating what is missing."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for table in ("customers", "products", "orders", "order_items", "rejected"):
+        name = f"{database}.{table}"
+        if spark.catalog.tableExists(name):
+            if table == "orders":  # partitions remember where they lie; this forgets them, not their files
+                for (part,) in spark.sql(f"SHOW PARTITIONS {name}").collect():
+                    month = part.partition("=")[2]
+                    value = "null" if month == "__HIVE_DEFAULT_PARTITION__" else f"'{month}'"
+                    spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (order_month = {value})")
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{out}/{table}'")
+            spark.sql(f"REFRESH TABLE {name}")
+        else:
+            spark.catalog.createTable(name, path=f"{out}/{table}", source="parquet")
+        if table == "orders":
+            spark.catalog.recoverPartitions(name)
+
+
 def published_tables(spark: SparkSession, database: str) -> DataFrame:
     """The tables of a published namespace with their row counts."""
     names = [t.name for t in spark.catalog.listTables(database) if not t.isTemporary]
