@@ -23,6 +23,7 @@ from storelens.operators.ranking import cut_lineage
 from storelens.plans import (
     accounts,
     bundles,
+    cities,
     costing,
     customers,
     explore,
@@ -531,3 +532,12 @@ def nightly_store_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Take in all new deliveries and publish the clean store with its reports."""
     out = output_dir(spark, root, "nightly_store")
     return nightly.nightly_refresh(_store(spark, root), read_csv_drops(spark, root), out, database="nightly_store")
+
+
+def canonical_cities(spark: SparkSession, root: str) -> DataFrame:
+    """One canonical city per spelling; customers and orders are written with the canonical cities."""
+    found = cities.canonical_cities(_store(spark, root))
+    out = output_dir(spark, root, "canonical_cities")
+    found.store.customers.write.mode("overwrite").parquet(f"{out}/customers")
+    found.store.orders.write.mode("overwrite").parquet(f"{out}/orders")
+    return found.spellings

@@ -1,4 +1,4 @@
-"""Connected components of a graph that is too large for one machine."""
+"""Connected components and chains in graphs that are too large for one machine."""
 
 from __future__ import annotations
 
@@ -33,3 +33,18 @@ def connected_components(links: DataFrame) -> DataFrame:
         step = pointer.toDF("root", "to")
         out = out.join(step, "root", "left").select("node", F.coalesce("to", "root").alias("root"))
     return cut_lineage(out)
+
+
+def last_in_chain(steps: DataFrame) -> DataFrame:
+    """Follow steps to their end: node, last.
+
+    ``steps`` has at most one row per node: node, next; chains must end.  Each turn
+    doubles the steps followed, so a chain of a thousand steps takes ten turns.
+    """
+    ends = steps.select("node", F.col("next").alias("last"))
+    while True:
+        onward = ends.toDF("last", "further")
+        moved = cut_lineage(ends.join(onward, "last", "left").select("node", "last", "further"))
+        ends = moved.select("node", F.coalesce("further", "last").alias("last"))
+        if moved.where(F.col("further").isNotNull()).isEmpty():
+            return ends
