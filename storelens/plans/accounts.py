@@ -43,10 +43,11 @@ def merge_duplicate_customers(store: Store) -> MergedAccounts:
         .select(F.lower("email").alias("email"), node.alias("a"))
         .distinct()
     )
-    hubs = used.groupBy("email").agg(F.min("a").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Checkpointed, the sums are plain sides of their joins, in which Spark can split what many accounts share.
+    hubs = cut_lineage(used.groupBy("email").agg(F.min("a").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1"))
     linked = connected_components(used.join(hubs, "email").select("a", "b"))
-    people = linked.groupBy("root").agg(
-        F.min("node.customer_id").alias("person_id"), F.count(F.lit(1)).alias("accounts")
+    people = cut_lineage(
+        linked.groupBy("root").agg(F.min("node.customer_id").alias("person_id"), F.count(F.lit(1)).alias("accounts"))
     )
     merged = cut_lineage(
         linked.join(people, "root").select(F.col("node.customer_id").alias("customer_id"), "person_id", "accounts")

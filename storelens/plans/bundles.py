@@ -32,6 +32,7 @@ def product_bundles(store: Store, min_orders: int = 5) -> DataFrame:
     )
     n_orders = F.lit(sold.select("order_id").distinct().count()).cast("double")
     common = sold.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders)
+    common = cut_lineage(common)  # a plain side, so that a best-selling product can be split in the join
     # chance: of an order to hold all products if they were independent
     held = cut_lineage(
         sold.join(common, "product_id").select(
