@@ -25,7 +25,10 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storelens.llm.columns import put_back, set_aside
+
 WINDOW = 10
+USED = ("doc_id", "text")
 HEAD = 3
 BROADCAST_WINDOWS = 500_000
 MAX_BITS = 1 << 22
@@ -156,15 +159,17 @@ def _found_in(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataF
 
 def remove_contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` without the documents that hold benchmark text."""
-    docs, found, same = _found_in(docs, benchmark, window)
-    return docs.join(found, same, "left_anti")
+    names = docs.columns
+    docs, found, same = _found_in(set_aside(docs, USED), benchmark, window)
+    return put_back(docs.join(found, same, "left_anti"), USED, names)
 
 
 def remove_contaminated_spans(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` with the hit words, and the separators after them, cut out of ``text``."""
-    docs, found, same = _found_in(docs, benchmark, window)
+    names = docs.columns
+    docs, found, same = _found_in(set_aside(docs, USED), benchmark, window)
     lead = F.regexp_extract("text", r"^[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*", 0)
     chunks = F.regexp_extract_all("text", F.lit(CHUNKS), F.lit(0))
     kept = F.filter(chunks, lambda _, i: ~F.array_contains("_hits", i + 1))
     text = F.when(F.col("_hits").isNull(), F.col("text")).otherwise(F.concat(lead, F.array_join(kept, "")))
-    return docs.join(found, same, "left").withColumn("text", text).select(*docs.columns)
+    return put_back(docs.join(found, same, "left").withColumn("text", text), USED, names)

@@ -98,6 +98,7 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     docs = docs.drop("lang_pred", "score")
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    flag = max(docs.columns, key=len) + "_"  # longer than every name, so no column of docs
     readable = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     fields = [*docs.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
 
@@ -105,17 +106,17 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         model = shared.value
         for batch in batches:
             names, scores = [UNKNOWN] * batch.num_rows, np.zeros(batch.num_rows)
-            readable = batch.column("_readable").to_pylist()
+            readable = batch.column(flag).to_pylist()
             for row, used, counts in _counts(batch.column("text")):
                 if readable[row] and model.languages:
                     total = counts @ model.log_chance[used] + model.log_prior
                     best = int(np.argmax(total))
                     names[row] = model.languages[best]
                     scores[row] = 1 / np.exp(total - total[best]).sum()
-            kept = batch.drop_columns(["_readable"])
+            kept = batch.drop_columns([flag])
             yield pa.RecordBatch.from_arrays(
                 [*kept.columns, pa.array(names, pa.string()), pa.array(scores)],
                 names=[*kept.schema.names, "lang_pred", "score"],
             )
 
-    return docs.withColumn("_readable", readable).mapInArrow(predict, T.StructType(fields))
+    return docs.withColumn(flag, readable).mapInArrow(predict, T.StructType(fields))

@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelens.llm.columns import put_back, set_aside
 from storelens.operators.ranking import cut_lineage
 
 GROUP = 4096
@@ -183,11 +184,13 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share:
     An existing column ``copy`` is replaced.  Rows are recognised by doc_id and
     text; equal rows share their copies.
     """
+    names, used = [c for c in docs.columns if c != "copy"], ("doc_id", "text", "source")
+    docs = set_aside(docs.select(*names), used)
     key = [F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_key")]
     sizes = cut_lineage(docs.select("source", size_in_words(F.col("text")).alias("size"), *key))
     taken = copies_to_take(sizes, source_targets(sizes, weights, share))
     per_key = taken.groupBy("_id", "_key").agg(F.sum("copies").alias("_all"), F.count(F.lit(1)).alias("_rows"))
-    keyed = docs.drop("copy").withColumn("_text_key", F.xxhash64("text"))
+    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key"))
     single = per_key.where("_all > 0 and _rows = 1")
     repeated = per_key.where("_all > 0 and _rows > 1")
@@ -195,9 +198,9 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share:
     several = keyed.join(repeated, same).withColumn("_nth", nth)
     share_of_row = F.floor((F.col("_all") + F.col("_rows") - F.col("_nth")) / F.col("_rows"))
     out = keyed.join(single, same).withColumn("_nth", F.lit(1)).unionByName(several)
-    return (
+    taken_rows = (
         out.withColumn("_take", share_of_row)
         .where("_take > 0")
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_take").cast("int"))))
-        .drop("_id", "_key", "_text_key", "_all", "_rows", "_nth", "_take")
     )
+    return put_back(taken_rows, used, names, "copy")

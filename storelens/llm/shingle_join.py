@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storelens.llm.columns import put_back, set_aside
 from storelens.llm.text_arrays import BASE, mix, text_blocks, word_hashes
 from storelens.operators.components import connected_components
 from storelens.operators.ranking import cut_lineage
@@ -192,8 +193,9 @@ def _by_node(levels, describe):
 def _pairs_that(test):
     def run(batches):
         for batch in batches:
-            sides = zip(batch.column("left").to_pylist(), batch.column("right").to_pylist())
-            yield batch.select(["a", "b"]).filter(pa.array([test(x, y) for x, y in sides], pa.bool_()))
+            sides = zip(batch.column("left"), batch.column("right"))  # read in place, one pair at a time
+            kept = [test(x.as_buffer(), y.as_buffer()) for x, y in sides]
+            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     return run
 
@@ -331,6 +333,8 @@ def keep_one_per_group(docs: DataFrame) -> DataFrame:
 
     Documents without words are all kept.
     """
+    names, used = docs.columns, ("doc_id", "text")
+    docs = set_aside(docs, used)
     found = cut_lineage(near_duplicates(docs))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("x"), "doc_id", "text_key")).alias("keep")
     kept = found.where("node is not null").groupBy("root").agg(first).select("keep.doc_id", "keep.text_key")
@@ -339,4 +343,4 @@ def keep_one_per_group(docs: DataFrame) -> DataFrame:
     with_words = F.col("text").rlike(r"[^\x20\x09-\x0D]")
     once = keyed.where(with_words).join(kept, F.expr("doc_id <=> _id and _text_key = _key"), "left_semi")
     once = once.dropDuplicates(["doc_id", "_text_key"])
-    return once.unionByName(keyed.where(~F.coalesce(with_words, F.lit(False)))).drop("_text_key")
+    return put_back(once.unionByName(keyed.where(~F.coalesce(with_words, F.lit(False)))), used, names)
