@@ -123,12 +123,13 @@ def land(chance: np.ndarray, size: np.ndarray) -> np.ndarray:
     return done
 
 
-def _decider(names: list[str], seed: int, last: bool):
-    """Function that balances one group, large documents first, and lands it if it is the ``last`` of its source."""
+def _decider(names: list[str], seed: int):
+    """Function that balances one group, large documents first, and lands it if it is the only one of its source."""
 
     def decide(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(["size", *names], ascending=False, kind="stable", ignore_index=True)
         size = frame["size"].to_numpy(float)
+        last = frame["groups"].iloc[0] <= 1
         spare = LANDING if last else 0
         chance = balance(frame["chance"].to_numpy(float), size, np.random.default_rng(seed), spare)
         frame["chance"] = land(chance, size) if last else chance
@@ -159,18 +160,16 @@ def copies_to_take(rows: DataFrame, targets: DataFrame, seed: int = 7) -> DataFr
     groups = -(-most // GROUP)
     decided = None
     while True:
-        last = groups <= 1
-
         group = F.pmod(F.xxhash64(*names, F.lit(groups)), F.col("groups"))
         moved = cut_lineage(
             open_rows.withColumn("group", group)
             .groupBy("source", "group")
-            .applyInPandas(_decider(names, seed, last), open_rows.withColumn("group", group).schema)
+            .applyInPandas(_decider(names, seed), open_rows.withColumn("group", group).schema)
             .drop("group")
         )
-        settled = moved if last else moved.where("chance in (0, 1)")
+        settled = moved.where("chance in (0, 1)")
         decided = settled if decided is None else decided.unionByName(settled)
-        if last:
+        if groups <= 1:
             break
         open_rows = moved.where("chance not in (0, 1)").withColumn("groups", F.ceil(F.col("groups") * 2 / GROUP))
         groups = -(-groups * 2 // GROUP)
