@@ -219,6 +219,19 @@ def test_edited_texts_follow_the_order(docs, rows, nothing):
     assert edited_texts.fingerprint_edits(nothing).count() == 0
 
 
+def test_edited_texts_of_copies_and_null_ids(spark):
+    rows = [(5, "fifth text " * 9)] * 40 + [(4, None), (3, "third " * 7), (None, "no id " * 5), (None, "no id " * 5)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string").repartition(7)
+    got = Counter((r.doc_id, r.edited_sha256) for r in edited_texts.fingerprint_edits(docs).collect())
+    texts = {i: t or "" for i, t in rows}
+    want = Counter()
+    for this, following in ((5, 4), (4, 3), (3, None), (None, 5)):
+        text = texts[this]
+        edited = text[: len(text) - len(text) // 3] + texts[following][: len(text) // 3]
+        want[this, hashlib.sha256(edited.encode()).hexdigest()] = sum(i == this for i, _ in rows)
+    assert got == want
+
+
 def test_token_files_are_stitched_across_blocks(spark, monkeypatch):
     monkeypatch.setattr(token_files, "SCAN_GROUP", 4)
     rng = np.random.default_rng(2)
