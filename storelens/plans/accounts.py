@@ -37,7 +37,7 @@ def merge_duplicate_customers(store: Store) -> MergedAccounts:
     other, so an e-mail that very many accounts share costs one link per account.
     """
     rows = store.customers.where(F.col("customer_id").isNotNull())
-    node = F.struct(F.xxhash64("customer_id").alias("spread"), "customer_id")  # ids in random order
+    node = F.concat_ws(":", F.hex(F.xxhash64("customer_id")), "customer_id")  # ids in random order
     used = (
         rows.where(F.col("email") != "")
         .select(F.lower("email").alias("email"), node.alias("a"))
@@ -46,12 +46,12 @@ def merge_duplicate_customers(store: Store) -> MergedAccounts:
     # Checkpointed, the sums are plain sides of their joins, in which Spark can split what many accounts share.
     hubs = cut_lineage(used.groupBy("email").agg(F.min("a").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1"))
     linked = connected_components(used.join(hubs, "email").select("a", "b"))
+    account = F.split_part("node", F.lit(":"), F.lit(2)).cast(rows.schema["customer_id"].dataType)
+    linked = linked.select("root", account.alias("customer_id"))
     people = cut_lineage(
-        linked.groupBy("root").agg(F.min("node.customer_id").alias("person_id"), F.count(F.lit(1)).alias("accounts"))
-    )
-    merged = cut_lineage(
-        linked.join(people, "root").select(F.col("node.customer_id").alias("customer_id"), "person_id", "accounts")
+        linked.groupBy("root").agg(F.min("customer_id").alias("person_id"), F.count(F.lit(1)).alias("accounts"))
     )
+    merged = cut_lineage(linked.join(people, "root").select("customer_id", "person_id", "accounts"))
     accounts = (
         rows.select("customer_id")
         .distinct()
