@@ -222,6 +222,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, levels) -> Da
     """
     for describe, test in ((_wide_signature, _wide_signatures_allow), (np.ndarray.tobytes, _sets_are_similar)):
         pairs = cut_lineage(pairs)
+        if pairs.isEmpty():
+            return pairs
         wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
         wanted = cut_lineage(nodes.join(wanted, "node", "left_semi").select("doc_id", "text_key"))
         if wanted.count() <= BROADCAST_DOCUMENTS:  # two numbers each; spares shuffling all texts
