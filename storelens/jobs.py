@@ -485,6 +485,10 @@ def basket_size_by_month(spark: SparkSession, root: str) -> DataFrame:
     return explore.basket_size_by_month(_store(spark, root))
 
 
+def revenue_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.revenue_change_drivers(_store(spark, root))
+
+
 def repeat_purchase_gap(spark: SparkSession, root: str) -> DataFrame:
     return customers.repeat_purchase_gap(_store(spark, root))
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions import div_round, month_key, pct
 from storelens.functions import sqltext as sq
+from storelens.operators.ranking import cut_lineage
 from storelens.plans.sales import live_orders, sold_products
 from storelens.sources.tables import Store
 
@@ -391,3 +392,90 @@ def approx_customers_by_state(store: Store) -> DataFrame:
         .orderBy(F.asc_nulls_first("state"))
     )
 
+
+def revenue_change_drivers(store: Store) -> DataFrame:
+    """What each month's revenue owes its rise or dip to, against the last earlier month with sales.
+
+    One row per month, dimension and value sold in either month; the dimensions are
+    category, shipping_state, payment_method and buyer (new in the month of the
+    first live order, else returning).  ``order_effect`` is the part of the change
+    that the number of orders explains at the earlier month's revenue per order.
+    Orders without a date are left out; a missing value is a value of its own.
+    """
+    dated = live_orders(store).where("order_date is not null").withColumn("month", month_key("order_date"))
+    # Checkpointed, the sums are a plain side of the join, in which Spark can split a buyer of very many orders.
+    first = cut_lineage(dated.groupBy("customer_id").agg(F.min("month").alias("first_month")))
+    buyer = F.when(F.col("month") == F.col("first_month"), "new").otherwise("returning")
+    orders = dated.join(first, "customer_id", "left").select(
+        "order_id", "month", "shipping_state", "payment_method", buyer.alias("buyer")
+    )
+    dimensions = ["category", "shipping_state", "payment_method", "buyer"]
+    per_order = (
+        store.order_items.select("order_id", "product_id", "line_total")
+        .join(store.products.select("product_id", "category"), "product_id")
+        .join(orders, "order_id")
+        .groupBy("order_id", "month", *dimensions)
+        .agg(F.sum("line_total").alias("revenue"))
+    )
+    values = F.explode(F.array(*(F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in dimensions)))
+    cells = cut_lineage(
+        per_order.select("order_id", "month", "revenue", values.alias("of"))
+        .groupBy("month", "of.dimension", "of.value", "order_id")  # one row per order: counting them is exact
+        .agg(F.sum("revenue").alias("revenue"))
+        .groupBy("month", "dimension", "value")
+        .agg(F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("orders"))
+    )
+    in_order = Window.orderBy("month")  # one row per month
+    months = cells.select("month").distinct()
+    months = months.select("month", F.lag("month").over(in_order).alias("earlier"), F.lead("month").over(in_order).alias("later"))
+    placed = cells.join(F.broadcast(months), "month")
+    nothing = F.lit(0)
+    key = ["month", "dimension", "value"]
+    now = placed.where("earlier is not null").select(
+        *key, "revenue", "orders", nothing.alias("prev_revenue"), nothing.alias("prev_orders")
+    )
+    before = placed.where("later is not null").select(
+        F.col("later").alias("month"), "dimension", "value", nothing, nothing, "revenue", "orders"
+    )
+    sums = now.union(before).groupBy(*key).agg(
+        *(F.sum(c).cast("decimal(22,2)").alias(c) for c in ("revenue", "prev_revenue")),
+        *(F.sum(c).cast("bigint").alias(c) for c in ("orders", "prev_orders")),
+    )
+    change = (F.col("revenue") - F.col("prev_revenue")).cast("decimal(22,2)")
+    per_earlier_order = F.col("prev_revenue").cast("double") / F.nullif("prev_orders", F.lit(0))
+    effect = F.coalesce((F.col("orders") - F.col("prev_orders")) * per_earlier_order, change.cast("double"))
+    return sums.select(
+        *key, "revenue", "prev_revenue", change.alias("change"), "orders", "prev_orders", effect.alias("order_effect")
+    )
+
+
+REVENUE_CHANGE_DRIVERS_SQL = f"""
+WITH live AS (SELECT *, {sq.month('order_date')} AS month FROM shop_orders WHERE {sq.LIVE} AND order_date IS NOT NULL),
+firsts AS (SELECT customer_id, min(month) AS first_month FROM live GROUP BY 1),
+sold AS (
+  SELECT o.month, o.order_id, i.line_total, p.category, o.shipping_state, o.payment_method,
+         CASE WHEN f.first_month = o.month THEN 'new' ELSE 'returning' END AS buyer
+  FROM order_items i JOIN live o ON i.order_id = o.order_id JOIN products p ON i.product_id = p.product_id
+  LEFT JOIN firsts f ON o.customer_id = f.customer_id),
+named AS (
+  SELECT month, order_id, line_total, 'category' AS dimension, category AS value FROM sold
+  UNION ALL SELECT month, order_id, line_total, 'shipping_state', shipping_state FROM sold
+  UNION ALL SELECT month, order_id, line_total, 'payment_method', payment_method FROM sold
+  UNION ALL SELECT month, order_id, line_total, 'buyer', buyer FROM sold),
+cells AS (SELECT month, dimension, value, sum(line_total) AS revenue, count(DISTINCT order_id) AS orders
+  FROM named GROUP BY 1, 2, 3),
+months AS (SELECT month, lag(month) OVER (ORDER BY month) AS earlier FROM (SELECT DISTINCT month FROM sold)),
+wanted AS (SELECT DISTINCT m.month, m.earlier, c.dimension, c.value
+  FROM months m JOIN cells c ON c.month = m.month OR c.month = m.earlier WHERE m.earlier IS NOT NULL),
+both_months AS (
+  SELECT w.month, w.dimension, w.value, coalesce(a.revenue, 0) AS revenue, coalesce(b.revenue, 0) AS prev_revenue,
+         coalesce(a.orders, 0) AS orders, coalesce(b.orders, 0) AS prev_orders
+  FROM wanted w
+  LEFT JOIN cells a ON a.month = w.month AND a.dimension = w.dimension AND a.value IS NOT DISTINCT FROM w.value
+  LEFT JOIN cells b ON b.month = w.earlier AND b.dimension = w.dimension AND b.value IS NOT DISTINCT FROM w.value)
+SELECT month, dimension, value, CAST(revenue AS DECIMAL(22,2)) AS revenue, CAST(prev_revenue AS DECIMAL(22,2)) AS prev_revenue,
+       CAST(revenue - prev_revenue AS DECIMAL(22,2)) AS change, orders, prev_orders,
+       CASE WHEN prev_orders = 0 THEN CAST(revenue - prev_revenue AS DOUBLE)
+            ELSE (orders - prev_orders) * (CAST(prev_revenue AS DOUBLE) / prev_orders) END AS order_effect
+FROM both_months
+"""
