@@ -61,6 +61,7 @@ def small_store(spark, scratch_dir):
     "job",
     [
         "append_orders_from_drops",
+        "canonical_cities",
     ],
 )
 def test_job_on_a_cluster_with_default_warehouse(spark, small_store, monkeypatch, job):
