@@ -62,6 +62,7 @@ def small_store(spark, scratch_dir):
     [
         "append_orders_from_drops",
         "canonical_cities",
+        "cascade_delete_customers",
     ],
 )
 def test_job_on_a_cluster_with_default_warehouse(spark, small_store, monkeypatch, job):
