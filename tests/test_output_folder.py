@@ -63,6 +63,7 @@ def small_store(spark, scratch_dir):
         "append_orders_from_drops",
         "canonical_cities",
         "cascade_delete_customers",
+        "assign_surrogate_keys",
     ],
 )
 def test_job_on_a_cluster_with_default_warehouse(spark, small_store, monkeypatch, job):
