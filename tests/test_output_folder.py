@@ -64,6 +64,7 @@ def small_store(spark, scratch_dir):
         "canonical_cities",
         "cascade_delete_customers",
         "assign_surrogate_keys",
+        "incremental_monthly_refresh",
     ],
 )
 def test_job_on_a_cluster_with_default_warehouse(spark, small_store, monkeypatch, job):
