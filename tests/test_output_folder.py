@@ -65,6 +65,7 @@ def small_store(spark, scratch_dir):
         "cascade_delete_customers",
         "assign_surrogate_keys",
         "incremental_monthly_refresh",
+        "load_csv_drops",
     ],
 )
 def test_job_on_a_cluster_with_default_warehouse(spark, small_store, monkeypatch, job):
