@@ -66,6 +66,7 @@ def small_store(spark, scratch_dir):
         "assign_surrogate_keys",
         "incremental_monthly_refresh",
         "load_csv_drops",
+        "nightly_store_refresh",
     ],
 )
 def test_job_on_a_cluster_with_default_warehouse(spark, small_store, monkeypatch, job):
