@@ -67,6 +67,7 @@ def small_store(spark, scratch_dir):
         "incremental_monthly_refresh",
         "load_csv_drops",
         "nightly_store_refresh",
+        "merge_duplicate_customers",
     ],
 )
 def test_job_on_a_cluster_with_default_warehouse(spark, small_store, monkeypatch, job):
