@@ -68,6 +68,7 @@ def small_store(spark, scratch_dir):
         "load_csv_drops",
         "nightly_store_refresh",
         "merge_duplicate_customers",
+        "publish_clean_store",
     ],
 )
 def test_job_on_a_cluster_with_default_warehouse(spark, small_store, monkeypatch, job):
