@@ -69,6 +69,7 @@ def small_store(spark, scratch_dir):
         "nightly_store_refresh",
         "merge_duplicate_customers",
         "publish_clean_store",
+        "published_orders_on_date",
     ],
 )
 def test_job_on_a_cluster_with_default_warehouse(spark, small_store, monkeypatch, job):
