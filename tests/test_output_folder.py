@@ -71,6 +71,7 @@ def small_store(spark, scratch_dir):
         "publish_clean_store",
         "published_orders_on_date",
         "report_suite_run",
+        "quality_audit_run",
     ],
 )
 def test_job_on_a_cluster_with_default_warehouse(spark, small_store, monkeypatch, job):
