@@ -72,6 +72,7 @@ def small_store(spark, scratch_dir):
         "published_orders_on_date",
         "report_suite_run",
         "quality_audit_run",
+        "restricted_delete_products",
     ],
 )
 def test_job_on_a_cluster_with_default_warehouse(spark, small_store, monkeypatch, job):
