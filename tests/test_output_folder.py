@@ -73,6 +73,7 @@ def small_store(spark, scratch_dir):
         "report_suite_run",
         "quality_audit_run",
         "restricted_delete_products",
+        "stream_csv_drops",
     ],
 )
 def test_job_on_a_cluster_with_default_warehouse(spark, small_store, monkeypatch, job):
