@@ -74,6 +74,7 @@ def small_store(spark, scratch_dir):
         "quality_audit_run",
         "restricted_delete_products",
         "stream_csv_drops",
+        "stream_daily_revenue",
     ],
 )
 def test_job_on_a_cluster_with_default_warehouse(spark, small_store, monkeypatch, job):
