@@ -75,6 +75,7 @@ def small_store(spark, scratch_dir):
         "restricted_delete_products",
         "stream_csv_drops",
         "stream_daily_revenue",
+        "upsert_customers_from_drops",
     ],
 )
 def test_job_on_a_cluster_with_default_warehouse(spark, small_store, monkeypatch, job):
