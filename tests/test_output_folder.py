@@ -76,6 +76,7 @@ def small_store(spark, scratch_dir):
         "stream_csv_drops",
         "stream_daily_revenue",
         "upsert_customers_from_drops",
+        "upsert_products_from_drops",
     ],
 )
 def test_job_on_a_cluster_with_default_warehouse(spark, small_store, monkeypatch, job):
