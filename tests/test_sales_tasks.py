@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from storelens.plans import explore, sales
+from storelens.plans import explore, revenue, sales
 
 
 def _tasks(store):
@@ -21,3 +21,10 @@ def test_top_products_are_the_same_with_more_tasks(store01, monkeypatch):
     before = explore.top_products_by_units(store01).collect()
     monkeypatch.setattr(sales, "ROWS_PER_TASK", 1000)
     assert explore.top_products_by_units(store01).collect() == before
+
+
+def test_change_drivers_are_the_same_with_more_tasks(store01, monkeypatch):
+    before = revenue.revenue_change_drivers(store01).collect()
+    monkeypatch.setattr(sales, "ROWS_PER_TASK", 1000)
+    more = revenue.revenue_change_drivers(store01)
+    assert sorted(map(str, more.collect())) == sorted(map(str, before))
