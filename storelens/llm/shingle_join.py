@@ -15,7 +15,10 @@ are not compared, so there is no list of all similar pairs, nor a count of them.
    large groups of copies without comparing all their pairs.
 4. Where a shingle still joins documents of different groups, they are dealt
    into tiles by size band and number, and compared pair by pair within tiles.
-5. A pair is dropped at once if the bitmap signatures of its sets differ in too
+5. Similar sets meet at the first shingle they share, and what follows it in
+   either set must suffice for their overlap.  Where it does not, two sets are
+   not paired: if they are similar, an earlier shingle pairs them.
+6. A pair is dropped at once if the bitmap signatures of its sets differ in too
    many bits for the overlap to suffice.  The rest is decided by intersecting
    the sorted shingle arrays.
 
@@ -107,25 +110,25 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
 def _describe(levels):
     def run(batches):
         for batch in batches:
-            sizes, keys, first, signatures = [], [], [], []
-            for _, _, data, offsets in text_blocks(batch.column("text")):
+            for start, end, data, offsets in text_blocks(batch.column("text")):
+                sizes, keys, first, signatures = [], [], [], []
                 for shingles in _sets(data, offsets, levels.value):
                     n = len(shingles)
                     sizes.append(n)
                     keys.append(_set_key(shingles) if n else None)
                     first.append(shingles[: n - -(-4 * n // 5) + 1 if n else 0].view(np.int64))
                     signatures.append(_signature(shingles))
-            bits = np.array(signatures, np.int64).reshape(-1, SIGNATURE)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    *(batch.column(c) for c in ("doc_id", "text_key")),
-                    pa.array(sizes, pa.int64()),
-                    pa.array(keys, pa.int64()),
-                    pa.array(first, pa.list_(pa.int64())),
-                    *(pa.array(bits[:, i]) for i in range(SIGNATURE)),
-                ],
-                names=["doc_id", "text_key", "n", "node", "first", *(f"b{i}" for i in range(SIGNATURE))],
-            )
+                bits = np.array(signatures, np.int64).reshape(-1, SIGNATURE)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        *(batch.column(c).slice(start, end - start) for c in ("doc_id", "text_key")),
+                        pa.array(sizes, pa.int64()),
+                        pa.array(keys, pa.int64()),
+                        pa.array(first, pa.list_(pa.int64())),
+                        *(pa.array(bits[:, i]) for i in range(SIGNATURE)),
+                    ],
+                    names=["doc_id", "text_key", "n", "node", "first", *(f"b{i}" for i in range(SIGNATURE))],
+                )
 
     return run
 
@@ -133,22 +136,25 @@ def _describe(levels):
 def _shared(batches):
     """Of rows sorted by shingle and node, those whose shingle has a neighbour with another node.
 
-    Repeated rows give one row.  The first and the last row of a task always stay,
-    as their neighbours may be in another task.
+    Repeated rows give one row, with the further columns of the first.  The first and
+    the last row of a task always stay, as their neighbours may be in another task.
     """
-    held, held_stays = np.zeros((2, 0), np.int64), True
+    held, held_stays, names = None, True, []
     for batch in batches:
-        rows = np.concatenate([held, [batch.column(0).to_numpy(), batch.column(1).to_numpy()]], axis=1)
+        rows = np.array([c.to_numpy() for c in batch.columns])
+        if held is not None:
+            rows = np.concatenate([held, rows], axis=1)
         if not rows.size:
             continue
-        new = np.append(True, (rows[:, 1:] != rows[:, :-1]).any(axis=0))
+        names = batch.schema.names
+        new = np.append(True, (rows[:2, 1:] != rows[:2, :-1]).any(axis=0))
         rows = rows[:, new]
         same = rows[0, 1:] == rows[0, :-1]
         stays = np.append(held_stays, same) | np.append(same, False)
         held, held_stays = rows[:, -1:], bool(stays[-1])
-        out = rows[:, :-1][:, stays[:-1]]
-        yield pa.RecordBatch.from_arrays([pa.array(out[0]), pa.array(out[1])], names=["shingle", "node"])
-    yield pa.RecordBatch.from_arrays([pa.array(held[0]), pa.array(held[1])], names=["shingle", "node"])
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in rows[:, :-1][:, stays[:-1]]], names=names)
+    if held is not None:
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in held], names=names)
 
 
 def _wide_signature(shingles: np.ndarray) -> bytes:
@@ -178,14 +184,13 @@ def _sets_are_similar(left: bytes, right: bytes) -> bool:
 def _by_node(levels, describe):
     def run(batches):
         for batch in batches:
-            keys, values = [], []
-            for _, _, data, offsets in text_blocks(batch.column("text")):
-                for shingles in _sets(data, offsets, levels.value):
-                    keys.append(_set_key(shingles) if len(shingles) else None)
-                    values.append(describe(shingles))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.int64()), pa.array(values, pa.binary())], names=["node", "value"]
-            )
+            for _, _, data, offsets in text_blocks(batch.column("text")):  # one block's sets in memory at a time
+                sets = _sets(data, offsets, levels.value)
+                keys = [_set_key(shingles) if len(shingles) else None for shingles in sets]
+                values = [describe(shingles) for shingles in sets]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys, pa.int64()), pa.array(values, pa.binary())], names=["node", "value"]
+                )
 
     return run
 
@@ -214,6 +219,16 @@ def _may_be_similar(left: str, right: str) -> Column:
     return (5 * n >= 4 * m) & (5 * m >= 4 * n) & (n + m >= 9 * differing)
 
 
+def _may_meet_first(n: str, place: str, other_n: str, other_place: str) -> Column:
+    """Whether two sets can be similar if the shingles at these places are the first that they share.
+
+    They have at most that one and what follows it in either set in common, and a
+    similarity of 0.8 takes 4/9 of the sum of their sizes.
+    """
+    rest = F.least(F.col(n) - F.col(place), F.col(other_n) - F.col(other_place))
+    return 9 * rest >= 4 * (F.col(n) + F.col(other_n))
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, levels) -> DataFrame:
     """The pairs (a, b) of nodes whose whole shingle sets are similar.
 
@@ -266,25 +281,36 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .select("node", "of.doc_id", "of.text_key", "n", *bits)
     )
 
-    # Shingles that lead to more than one node, with every node they lead to.  Sorting brings these together in one
-    # turn; the last column spreads the copies of one text over several tasks.
-    order = ["shingle", "node", "part"]
-    leads = sets.where("node is not null").select(F.explode("first"), "node", F.expr("pmod(doc_id, 256)")).toDF(*order)
-    leads = leads.repartitionByRange(*order).sortWithinPartitions(*order).select("shingle", "node")
-    leads = cut_lineage(leads.mapInArrow(_shared, "shingle bigint, node bigint"))
+    # Shingles that lead to more than one node, with every node they lead to, its size and the shingle's place in it.
+    # Sorting brings these together in one turn; the last column also spreads the copies of one text over several tasks.
+    order = ["shingle", "node", "rest"]
+    leads = sets.where("node is not null")
+    leads = leads.select("doc_id", "n", "node", F.posexplode("first").alias("place", "shingle"))
+    packed = F.expr("shiftleft(n, 36) + shiftleft(cast(place as bigint), 8) + coalesce(pmod(doc_id, 256), 0)")
+    leads = leads.select("shingle", "node", packed.alias("rest"))
+    leads = leads.repartitionByRange(*order).sortWithinPartitions(*order)
+    leads = leads.mapInArrow(_shared, "shingle bigint, node bigint, rest bigint")
+    place = F.shiftright("rest", 8).bitwiseAND(F.lit((1 << 28) - 1)).cast("int").alias("place")
+    leads = cut_lineage(leads.select("shingle", "node", F.shiftright("rest", 36).cast("int").alias("size"), place))
 
     # One node of each shingle against all others, several times over; a shingle within one group is done.
     placed, links = leads.withColumn("root", F.col("node")), None
     for turn in range(TURNS + 1):
-        centre = F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("x"), "node", "root")).alias("centre")
+        centre = F.struct("node", "root", "size", "place")
         mixed = placed.groupBy("shingle").agg(
-            centre, F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("n_nodes")
+            F.min(centre).alias("c"),
+            F.min("root").alias("low"),
+            F.max("root").alias("high"),
+            F.count(F.lit(1)).alias("n_nodes"),
         )
-        mixed = cut_lineage(mixed.where("low < high").select("shingle", "centre.node", "centre.root", "n_nodes"))
-        leads = cut_lineage(placed.join(mixed.toDF("shingle", "centre", "centre_root", "n_nodes"), "shingle"))
+        mixed = mixed.where("low < high").select("shingle", "c.node", "c.root", "c.size", "c.place", "n_nodes")
+        mixed = cut_lineage(mixed.toDF("shingle", "centre", "centre_root", "centre_size", "centre_place", "n_nodes"))
+        leads = cut_lineage(placed.join(mixed, "shingle"))
         if turn == TURNS:
             break
-        pairs = leads.where("root <> centre_root").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
+        meet = _may_meet_first("size", "place", "centre_size", "centre_place")
+        pairs = leads.where((F.col("root") != F.col("centre_root")) & meet)
+        pairs = pairs.select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
         pairs = (
             pairs.join(nodes.alias("y"), F.expr("b = y.node"))
             .join(nodes.alias("x"), F.expr("a = x.node"))
@@ -293,27 +319,31 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         )
         found = _verified(pairs, docs, nodes, levels)
         links = found if links is None else links.union(found)
-        placed = leads.where("node <> centre").select("shingle", "node")  # the centre has met all others
-        placed = placed.join(connected_components(links), "node", "left")
+        # The centre has met all others, so of two nodes no pair is left.
+        placed = leads.where("node <> centre and n_nodes > 2").select("shingle", "node", "size", "place")
+        linked = connected_components(links)
+        if linked.count() <= BROADCAST_DOCUMENTS:  # spares shuffling the shingles
+            linked = F.broadcast(linked)
+        placed = placed.join(linked, "node", "left")
         placed = placed.withColumn("root", F.coalesce("root", "node"))
 
     # Pairs that are still in different groups, tile by tile.
     band = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(1.25))).cast("int")
     tiles = cut_lineage(
-        leads.select("shingle", "node", "root", F.ceil(F.col("n_nodes") / TILE).cast("int").alias("tiles"))
+        leads.select("shingle", "node", "root", "place", F.ceil(F.col("n_nodes") / TILE).cast("int").alias("tiles"))
         .join(nodes, "node")
         .withColumn("band", band)
         .withColumn("tile", F.pmod("node", "tiles").cast("int"))
     )
     others = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    small = tiles.withColumn("right_tile", others).withColumnRenamed("tile", "left_tile")
+    small = tiles.where("9 * place <= n").withColumn("right_tile", others).withColumnRenamed("tile", "left_tile")
     small = small.withColumn("band", F.explode(F.array(F.col("band"), F.col("band") + 1))).alias("x")
     large = tiles.withColumn("left_tile", others).withColumnRenamed("tile", "right_tile").alias("y")
     in_tile = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("shingle", "band", "left_tile", "right_tile")]
     pairs = (
         small.join(large, in_tile)
         .where("(x.n < y.n or x.n = y.n and x.node < y.node) and x.root <> y.root")
-        .where(_may_be_similar("x", "y"))
+        .where(_may_meet_first("x.n", "x.place", "y.n", "y.place") & _may_be_similar("x", "y"))
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
         .distinct()
     )
