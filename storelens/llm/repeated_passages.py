@@ -31,13 +31,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storelens.llm.text_arrays import prefix_hashes, span_hashes, text_blocks
+from storelens.llm.text_arrays import SMALL_BLOCK, prefix_hashes, span_hashes, text_blocks
 from storelens.operators.ranking import cut_lineage
 
 LENGTH = 200
 ANCHOR = 32
 MEMBERS = 4096
 BUCKET_BYTES = 4 << 20
+ROWS_AT_ONCE = 512
 PLACE = np.uint64((1 << 30) - 1)
 
 
@@ -74,7 +75,7 @@ def _find_runs(length: int):
     def run(batches):
         for batch in batches:
             keys = batch.column("text_key").to_numpy()
-            for first, _, data, offsets in text_blocks(batch.column("text")):
+            for first, _, data, offsets in text_blocks(batch.column("text"), SMALL_BLOCK):
                 row, anchor, span, start, n, offset = _runs(data, offsets, length)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -89,11 +90,18 @@ def _find_runs(length: int):
     return run
 
 
+def _in_parts(batches):
+    """The same rows a few at a time, so that the texts made from them take little memory."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(first, ROWS_AT_ONCE)
+
+
 def _cut_out(length: int):
     """Give every wanted run of a text its bytes."""
 
     def run(batches):
-        for batch in batches:
+        for batch in _in_parts(batches):
             texts, wanted = batch.column("packed"), batch.column("runs")
             parts = wanted.flatten()
             owner = np.repeat(np.arange(batch.num_rows), wanted.value_lengths().to_numpy())
@@ -177,7 +185,7 @@ def _windows_of(anchors, length: int):
     def run(batches):
         for batch in batches:
             keys = batch.column("text_key").to_numpy()
-            for at, _, data, offsets in text_blocks(batch.column("text")):
+            for at, _, data, offsets in text_blocks(batch.column("text"), SMALL_BLOCK):
                 row, anchor, _, start, n, _ = _runs(data, offsets, length)
                 place = np.searchsorted(anchors.value, anchor.view(np.int64))
                 wanted = anchors.value[np.minimum(place, len(anchors.value) - 1)] == anchor.view(np.int64)
@@ -212,7 +220,7 @@ def _repeats_by_window(texts: DataFrame, anchors: np.ndarray, length: int) -> Da
 
 def _pack(batches):
     """Compress texts, which then take less room when they are shuffled."""
-    for batch in batches:
+    for batch in _in_parts(batches):
         packed = [_packed(x.as_buffer()) if x.is_valid else None for x in batch.column("text").cast(pa.binary())]
         yield pa.RecordBatch.from_arrays(
             [*batch.drop_columns(["text"]).columns, pa.array(packed, pa.binary())],
@@ -294,7 +302,7 @@ def _kept(text: bytes, spans) -> tuple[bytes, int, int]:
 
 def _cut(names: list[str], text: bool):
     def run(batches):
-        for batch in batches:
+        for batch in _in_parts(batches):
             out = []
             ranges = batch.column("spans")
             for i, packed in enumerate(batch.column("packed")):

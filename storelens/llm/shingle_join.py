@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.llm.columns import put_back, set_aside
-from storelens.llm.text_arrays import BASE, mix, text_blocks, word_hashes
+from storelens.llm.text_arrays import BASE, SMALL_BLOCK, mix, text_blocks, word_hashes
 from storelens.operators.components import connected_components
 from storelens.operators.ranking import cut_lineage
 
@@ -67,7 +67,7 @@ def _shingles(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
 def _count_bins(batches):
     counts = np.zeros(BINS, np.int64)
     for batch in batches:
-        for _, _, data, offsets in text_blocks(batch.column("text")):
+        for _, _, data, offsets in text_blocks(batch.column("text"), SMALL_BLOCK):
             every = np.concatenate(_shingles(data, offsets))
             counts += np.bincount((every >> np.uint64(48)).astype(np.int64), minlength=BINS)
     used = np.flatnonzero(counts)
@@ -110,7 +110,7 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
 def _describe(levels):
     def run(batches):
         for batch in batches:
-            for start, end, data, offsets in text_blocks(batch.column("text")):
+            for start, end, data, offsets in text_blocks(batch.column("text"), SMALL_BLOCK):
                 sizes, keys, first, signatures = [], [], [], []
                 for shingles in _sets(data, offsets, levels.value):
                     n = len(shingles)
@@ -184,7 +184,7 @@ def _sets_are_similar(left: bytes, right: bytes) -> bool:
 def _by_node(levels, describe):
     def run(batches):
         for batch in batches:
-            for _, _, data, offsets in text_blocks(batch.column("text")):  # one block's sets in memory at a time
+            for _, _, data, offsets in text_blocks(batch.column("text"), SMALL_BLOCK):  # one block's sets in memory at a time
                 sets = _sets(data, offsets, levels.value)
                 keys = [_set_key(shingles) if len(shingles) else None for shingles in sets]
                 values = [describe(shingles) for shingles in sets]

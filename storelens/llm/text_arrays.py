@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 1 << 19
+SMALL_BLOCK = 1 << 17  # for steps that need many temporary arrays at once
 BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
@@ -42,7 +43,7 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
     """``base ** i`` modulo 2^64 for ``i`` below ``n``; kept and grown by doubling."""
     known = _powers.get(int(base))
     if known is None or len(known) < n:
-        size = max(2 * BLOCK_BYTES, 1 << int(n).bit_length())
+        size = 1 << int(n).bit_length()
         known = np.full(size, base, np.uint64)
         known[0] = 1
         _powers[int(base)] = known = np.multiply.accumulate(known)

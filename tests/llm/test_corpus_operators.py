@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -308,3 +309,16 @@ def test_scores_learn_from_every_training_document(spark):
     scored = document_scores.score_documents(docs.withColumn("held_out", F.lit(False))).join(docs, "doc_id")
     mean = {r.text: r.score for r in scored.groupBy("text").agg(F.avg("score").alias("score")).collect()}
     assert mean["up and down"] > -1 and mean["left or right"] > -1
+
+
+def test_texts_are_packed_and_cut_a_few_at_a_time():
+    texts = pa.array([f"text {i}" for i in range(5000)] + [None])
+    packed = list(repeated_passages._pack([pa.record_batch({"doc_id": pa.array(range(5001)), "text": texts})]))
+    assert max(b.num_rows for b in packed) <= repeated_passages.ROWS_AT_ONCE
+    span = pa.array([[{"start": 0, "end": 5}]] * 5001, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
+    whole = pa.Table.from_batches(packed).append_column("spans", span).combine_chunks().to_batches()
+    cut = list(repeated_passages._cut(["doc_id"], text=True)(whole))
+    assert max(b.num_rows for b in cut) <= repeated_passages.ROWS_AT_ONCE
+    left = pa.Table.from_batches(cut)
+    assert left.column("doc_id").to_pylist() == list(range(5001))
+    assert left.column("text").to_pylist() == [str(i) for i in range(5000)] + [None]
