@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions import div_round, is_live, month_key, pct
 from storelens.functions import sqltext as sq
-from storelens.plans.sales import live_orders, sold_products
+from storelens.plans.sales import dealt_by_order, live_orders, sold_products
 from storelens.sources.tables import Store
 
 
@@ -235,8 +235,11 @@ def sales_overview(store: Store) -> DataFrame:
     The mean order value is taken over joined rows, so an order weighs by its
     number of lines and orders without lines do not count.  Lines are first
     rolled up per order, so the join sees one row per order on each side.
+    Orders are counted where they are joined, in as many tasks as the store
+    asks for, and only sums per customer are shuffled again.
     """
-    per_order = store.order_items.groupBy("order_id").agg(
+    lines = store.order_items.select("order_id", "line_total", "quantity")
+    per_order = dealt_by_order(lines, store).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.sum("line_total").alias("lines_total"),
         F.sum("quantity").alias("units"),
@@ -244,17 +247,19 @@ def sales_overview(store: Store) -> DataFrame:
     joined = live_orders(store).select("order_id", "customer_id", "total_amount").join(
         per_order, "order_id"
     )
-    weighted_total = F.col("total_amount") * F.col("n_lines")
-    return joined.agg(
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count_distinct("customer_id").alias("customers_who_ordered"),
+    row_of_order = F.row_number().over(Window.partitionBy("order_id").orderBy("order_id"))
+    per_customer = joined.withColumn("row_of_order", row_of_order).groupBy("customer_id").agg(
+        F.count(F.when(F.col("row_of_order") == 1, 1)).alias("orders"),
+        F.sum("lines_total").alias("lines_total"),
+        F.sum(F.col("total_amount") * F.col("n_lines")).alias("weighted_total"),
+        F.sum(F.when(F.col("total_amount").isNotNull(), F.col("n_lines"))).alias("n_totals"),
+        F.sum("units").alias("units"),
+    )
+    return per_customer.agg(
+        F.coalesce(F.sum("orders"), F.lit(0)).alias("total_orders"),
+        F.count("customer_id").alias("customers_who_ordered"),
         F.sum("lines_total").cast("decimal(22,2)").alias("gross_revenue"),
-        div_round(
-            F.sum(weighted_total),
-            F.sum(F.when(F.col("total_amount").isNotNull(), F.col("n_lines"))),
-            2,
-            "decimal(16,2)",
-        ).alias("avg_order_value"),
+        div_round(F.sum("weighted_total"), F.sum("n_totals"), 2, "decimal(16,2)").alias("avg_order_value"),
         F.sum("units").cast("long").alias("units_sold"),
     )
 

@@ -28,3 +28,12 @@ def test_change_drivers_are_the_same_with_more_tasks(store01, monkeypatch):
     monkeypatch.setattr(sales, "ROWS_PER_TASK", 1000)
     more = revenue.revenue_change_drivers(store01)
     assert sorted(map(str, more.collect())) == sorted(map(str, before))
+
+
+def test_overview_deals_orders_to_more_tasks_with_the_same_figures(store01, monkeypatch, capsys):
+    before = explore.sales_overview(store01).collect()
+    monkeypatch.setattr(sales, "ROWS_PER_TASK", 1000)
+    more = explore.sales_overview(store01)
+    more.explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert more.collect() == before
