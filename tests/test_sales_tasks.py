@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from storelens.plans import explore, revenue, sales
+from storelens.plans import explore, products, revenue, sales
 
 
 def _tasks(store):
@@ -37,3 +37,13 @@ def test_overview_deals_orders_to_more_tasks_with_the_same_figures(store01, monk
     more.explain()
     assert "REPARTITION_BY_NUM" in capsys.readouterr().out
     assert more.collect() == before
+
+
+def test_basket_pairs_are_the_same_with_more_tasks_and_tiles(store01, monkeypatch, capsys):
+    before = products.basket_pairs(store01, 5000).collect()
+    monkeypatch.setattr(sales, "ROWS_PER_TASK", 5000)
+    monkeypatch.setattr(products, "TILE_LINES", 2)  # most orders get several tiles
+    more = products.basket_pairs(store01, 5000)
+    more.explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert more.collect() == before
