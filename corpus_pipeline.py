@@ -11,6 +11,7 @@ lost executor never sends the work back to the first stage.
 
 from __future__ import annotations
 
+import contextlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,12 +57,30 @@ STAGES = [
 ]
 
 
+@contextlib.contextmanager
+def shuffles_removed_after_use(spark: SparkSession):
+    """Let Spark remove the shuffle files of each job as soon as it ends.
+
+    By default they stay until the driver happens to collect garbage, so the files of
+    several stages pile up.  Stages pass on checkpoints and written tables only, which
+    need no shuffle files.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``; their results go to a new folder beside the checkpoints."""
     ensure_checkpoint_dir(spark)
     folder = f"{spark.sparkContext.getCheckpointDir()}/corpus-{uuid.uuid4().hex}"
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
-        docs = spark.read.parquet(f"{folder}/{number}")
-    return docs
+    with shuffles_removed_after_use(spark):
+        docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+        for number, (_, stage) in enumerate(STAGES):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
+            docs = spark.read.parquet(f"{folder}/{number}")
+    return spark.read.parquet(f"{folder}/{len(STAGES) - 1}")

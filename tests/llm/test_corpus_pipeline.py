@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,6 +54,22 @@ def test_every_stage_decides(spark, corpus):
     assert len(left & {0, near, near + 1}) <= 1 and len(left & {1, near + 2}) <= 1
 
 
+def test_shuffle_files_go_with_their_job(spark, corpus, monkeypatch):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return {f for f in disk.getAllFiles().mkString("\n").split("\n") if "shuffle_" in f}
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("spread", lambda spark, docs, sf_dir: docs.repartition(3))])
+    before = shuffle_files()
+    out = corpus_pipeline.run(spark, corpus)
+    until = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert out.count() == spark.read.parquet(f"{corpus}/documents.parquet").count()
+
+
 def test_other_operators_keep_awkward_columns(spark, corpus):
     docs = spark.read.parquet(f"{corpus}/documents.parquet")
     cut = decontaminate.remove_contaminated_spans(docs, spark.read.parquet(f"{corpus}/benchmark.parquet"))
